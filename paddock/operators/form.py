@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from paddock.config import table_location
 from paddock.functions.digest import digest_aggregates
 from paddock.schemas import FLAG_COLUMNS, HISTORY_COLUMNS
-from paddock.sources.tables import overwrite_partitions, read_table, replace_table
+from paddock.sources.tables import overwrite_partitions, path_exists, read_table, replace_table
 
 # Win-count thresholds behind WonLast{n}Races.
 WIN_THRESHOLDS = (2, 3, 4, 5, 6, 7, 10)
@@ -179,11 +179,7 @@ def refresh_results_history_job(spark: SparkSession, data_dir: str,
     target = table_location(spark, "results_history_incremental")
     digest_path = target + "_digests"
     current = season_digests(results)
-    try:
-        stored = spark.read.parquet(digest_path)
-        spark.read.parquet(target).schema
-    except Exception:
-        stored = None
+    stored = spark.read.parquet(digest_path) if path_exists(spark, digest_path) and path_exists(spark, target) else None
     if stored is None:
         written = replace_table(results_history(results, constructors, circuits, drivers), target,
                                 partition_by=["Series", "Season"])

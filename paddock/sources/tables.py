@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads a Parquet folder, or an empty frame of ``schema`` when it does not exist yet."""
     try:
