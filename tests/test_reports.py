@@ -69,3 +69,13 @@ def test_home_flags_shape(spark, sf001):
     df = c.home_race_flags_job(spark, sf001)
     assert df.count() > 0
     assert df.where("driver_home = 1").count() > 0
+
+
+def test_results_qualy_one_row_per_entry(spark, sf001):
+    from paddock.operators import qualy
+    df = qualy.build_results_qualy_job(spark, sf001)
+    keys = duck(sf001).execute(
+        "SELECT count(*) FROM (SELECT DISTINCT Series, Season, Round, DriverID FROM results WHERE DriverID IS NOT NULL)").fetchone()[0]
+    assert df.count() == keys
+    assert df.where("gap_to_pole_ms < 0").count() == 0
+    assert df.where("quali_position IS NOT NULL").count() > 0.9 * keys
