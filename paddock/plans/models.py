@@ -86,7 +86,7 @@ def _prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.unionByName(rest).drop("class_rank", "class_n")
 
 
-def train_winner_model(spark: SparkSession, data_dir: str, grid: dict = QUICK_GRID, parallelism: int = 4,
+def train_winner_model(spark: SparkSession, data_dir: str, grid: dict = QUICK_GRID, parallelism: int | None = None,
                        bundle: str = "winner") -> tuple[DataFrame, PipelineModel, list, int]:
     """Tunes on three stratified folds by class-1 F1, refits the best, reports and saves the bundle."""
     t0 = time.time()

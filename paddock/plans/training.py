@@ -114,18 +114,23 @@ def fit_preprocessing(train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[prep, indexer, encoder_model, assembler, slicer])
 
 
-def forest(params: ForestParams, label: str = "win", seed: int = SEED, checkpoint: bool = False) -> RandomForestClassifier:
-    rf = RandomForestClassifier(
+# Above this many training rows, node ids are cached with the data and the cache is
+# checkpointed every few levels: it saves re-shipping deep trees and cuts lineage on
+# long fits.  Below it, the extra writes cost more than they save.
+LARGE_TRAINING_ROWS = 2_000_000
+
+
+def forest(params: ForestParams, label: str = "win", seed: int = SEED, large: bool = False) -> RandomForestClassifier:
+    return RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=params.trees, maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf, impurity=params.impurity, featureSubsetStrategy=params.max_features,
         bootstrap=True, seed=seed, probabilityCol="probability", predictionCol="prediction",
-        rawPredictionCol="rawPrediction", cacheNodeIds=True, checkpointInterval=10 if checkpoint else -1,
+        rawPredictionCol="rawPrediction", cacheNodeIds=large, checkpointInterval=10 if large else -1,
     )
-    return rf
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
+def _is_large(spark: SparkSession, rows: int) -> bool:
+    return rows > LARGE_TRAINING_ROWS and bool(spark.sparkContext.getCheckpointDir())
 
 
 def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "win") -> PipelineModel:
@@ -133,7 +138,8 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: s
     prep = fit_preprocessing(train)
     features = prep.transform(train).select("features", F.col(label).cast("double").alias(label)).persist()
     try:
-        model = forest(params, label, checkpoint=_has_checkpoint_dir(train.sparkSession)).fit(features)
+        large = _is_large(train.sparkSession, features.count())
+        model = forest(params, label, large=large).fit(features)
     finally:
         features.unpersist()
     return PipelineModel(stages=list(prep.stages) + [model])
@@ -149,17 +155,21 @@ def win_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: str = "win",
-                fold_col: str = "fold", parallelism: int = 4):
+                fold_col: str = "fold", parallelism: int | None = None):
     """Exhaustive grid search by mean class-1 F1 over the given folds; refits the best on all rows.
 
     Returns (best pipeline model, list of (params, mean F1)).
     """
     spark = train_with_folds.sparkSession
+    if parallelism is None:
+        # Fits of small training sets are latency-bound; run as many as there are cores.
+        parallelism = max(1, min(len(grid) * 3, spark.sparkContext.defaultParallelism))
     prep = fit_preprocessing(train_with_folds)
     data = prep.transform(train_with_folds).select(
         "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col)).persist()
     try:
-        rf = forest(ForestParams(), label, checkpoint=False)
+        large = _is_large(spark, data.count())
+        rf = forest(ForestParams(), label, large=large)
         builder = ParamGridBuilder()
         maps = []
         for p in grid:
@@ -173,7 +183,7 @@ def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: st
         scores = list(cv_model.avgMetrics)
         best_i = max(range(len(scores)), key=lambda i: (scores[i], -i))
         best = grid[best_i]
-        final = forest(best, label, checkpoint=_has_checkpoint_dir(spark)).fit(data.select("features", label))
+        final = forest(best, label, large=large).fit(data.select("features", label))
     finally:
         data.unpersist()
     return PipelineModel(stages=list(prep.stages) + [final]), list(zip(grid, scores)), best_i
