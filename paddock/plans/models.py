@@ -287,8 +287,15 @@ def rolling_backtest(training: DataFrame, seasons: list[int], params: ForestPara
     return result
 
 
-def rolling_backtest_job(spark: SparkSession, data_dir: str, first_season: int = 2021) -> DataFrame:
+def rolling_backtest_job(spark: SparkSession, data_dir: str, last_seasons: int = 4) -> DataFrame:
+    """Backtests the last ``last_seasons`` seasons that have earlier seasons with both classes to train on."""
     training = datasets.training_frame(spark, data_dir).persist()
-    seasons = [r.Season for r in training.where(F.col("Season") >= first_season).select("Season").distinct()
-               .orderBy("Season").collect()]
-    return rolling_backtest(training, seasons, ForestParams(trees=30, max_depth=12))
+    by_season = training.groupBy("Season").agg(F.sum("win").alias("wins"), F.count(F.lit(1)).alias("rows")) \
+        .orderBy("Season").collect()
+    seasons, wins_before, rows_before = [], 0, 0
+    for r in by_season:
+        if wins_before > 0 and rows_before > wins_before:
+            seasons.append(r.Season)
+        wins_before += r.wins
+        rows_before += r.rows
+    return rolling_backtest(training, seasons[-last_seasons:], ForestParams(trees=30, max_depth=12))
