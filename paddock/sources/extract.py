@@ -368,7 +368,9 @@ def ingest_pitstops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(extract_drivers(_payloads(spark, data_dir)), spark, "drivers")
+    """Full load of drivers, written youngest first (a presentation order; readers must not rely on it)."""
+    rows = extract_drivers(_payloads(spark, data_dir)).orderBy(F.col("DateOfBirth").desc_nulls_last(), "driverId")
+    return _load(rows, spark, "drivers")
 
 
 def ingest_constructors_job(spark: SparkSession, data_dir: str) -> DataFrame:
