@@ -1,6 +1,6 @@
 """Winner model: preprocessing, random forest, grid search, bundles and scoring.
 
-Preprocessing follows the original pipeline's semantics, not Spark ML defaults:
+Preprocessing has fixed semantics that differ from Spark ML defaults:
 
 * numeric inputs are centred and divided by the *population* standard
   deviation fitted on the training rows (a constant column divides by 1);
@@ -13,8 +13,7 @@ Preprocessing follows the original pipeline's semantics, not Spark ML defaults:
 Preprocessing is fitted once on the training rows, outside the folds, and the
 fitted stages plus the forest form one ``PipelineModel``.  Only statistics,
 vocabularies and trees reach the Spark driver; rows stay distributed.
-Spark's forest has no leaf-count cap, so that part of the original grid has
-no counterpart here.
+Spark's forest has no leaf-count cap, so grids here have no such dimension.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ class ForestParams:
     max_features: str = "sqrt"
 
 
-# Full search space of the original tuning (leaf-count cap omitted: no Spark counterpart).
+# Full search space for a cluster-sized tuning budget.
 FULL_GRID = {
     "min_leaf": [1, 2, 3],
     "trees": [30, 40, 50, 100, 150, 200],

@@ -1,7 +1,7 @@
 """A Spark data source that fetches race-data API pages into the payload schema.
 
-``spark.read.format("racedata_pages")`` walks the API the way the original
-downloader did, but in parallel: one input partition per (endpoint, season).
+``spark.read.format("racedata_pages")`` walks the API the way a paged
+downloader does, but in parallel: one input partition per (endpoint, season).
 
 * listing endpoints (``mode=offset``): offsets 0, page_size, 2 x page_size, ...
   until a page fails or lists nothing;

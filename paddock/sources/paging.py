@@ -1,7 +1,7 @@
 """What a paged API reader would consume, decided over landed pages.
 
-The reference reader walked offsets 0, 30, 60, ... (listings) or rounds 1, 2,
-... (per-round endpoints) and stopped at the first missing or failed page.
+A paged reader walks offsets 0, 30, 60, ... (listings) or rounds 1, 2, ...
+(per-round endpoints) and stops at the first missing or failed page.
 Here the pages are already landed, so the walk is a window over each group's
 pages: a page is read exactly when it and every earlier step are present and
 good, i.e. when its position equals its rank among good pages.  Groups are one

@@ -11,7 +11,7 @@ def small(spark, sf0001):
     return sf0001
 
 
-def test_preprocessing_matches_reference_semantics(spark):
+def test_preprocessing_scales_and_encodes_as_specified(spark):
     # Scaling uses the population deviation; one-hot drops the first sorted category; unseen -> zeros.
     from paddock.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
     cols = {c: 0.0 for c in NUMERIC_FEATURES}
