@@ -193,10 +193,11 @@ def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = bundle_path(spark, data_dir, "roundtrip")
     save_bundle(spark, model, path, MODEL_INPUTS, metrics, {"trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
     reloaded, feats = load_bundle(spark, path)
-    training = datasets.training_frame(spark, data_dir).withColumn("_row", F.monotonically_increasing_id()).persist()
-    before = win_probability(model, training).select("_row", *KEYS, F.col("probability_win").alias("prob_before"))
-    after = score_with_bundle(reloaded, feats, training, ["_row"]).select("_row", F.col("probability_win").alias("prob_after"))
-    return before.join(after, "_row").select(*KEYS, "prob_before", "prob_after")
+    training = datasets.training_frame(spark, data_dir)
+    # Both models score the same rows in one pass, so the pairing needs no row ids.
+    before = win_probability(model, training).withColumnRenamed("probability_win", "prob_before").drop("predicted")
+    after = score_with_bundle(reloaded, feats, before, KEYS + ["prob_before"])
+    return after.select(*KEYS, "prob_before", F.col("probability_win").alias("prob_after"))
 
 
 # --- run records -----------------------------------------------------------------------------
