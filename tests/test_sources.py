@@ -93,3 +93,27 @@ def test_offset_walk(spark):
                           ("drivers", 2, None, None, 0, 429, None), ("drivers", 2, None, None, 0, 200, body(3))])
     got = sorted((r.series, r.page_offset) for r in paging.read_offset_pages(pages).collect())
     assert got == [(1, 0), (1, 30), (2, 0)]
+
+
+def test_incremental_history_equals_full_build(spark, sf001):
+    from paddock.operators import form
+    full = form.results_history_frame(spark, sf001)
+    first = form.refresh_results_history_job(spark, sf001)
+    assert spark_rows(first) == spark_rows(full)
+    seasons = [(r.Series, r.Season) for r in full.select("Series", "Season").distinct().limit(3).collect()]
+    again = form.refresh_results_history_job(spark, sf001, changed=seasons)
+    assert spark_rows(again) == spark_rows(full)
+    unchanged = form.refresh_results_history_job(spark, sf001)
+    assert spark_rows(unchanged) == spark_rows(full)
+
+
+def test_late_corrections_replace_whole_races(spark, sf001):
+    out = refresh.apply_late_corrections_job(spark, sf001)
+    stored = read_table(spark, sf001, "results")
+    incoming = refresh.incoming_results(read_table(spark, sf001, "payloads"))
+    races = incoming.select("Series", "Season", "Round").distinct()
+    cols = ["Series", "Season", "Round", "DriverID", "Position", "Points", "Status"]
+    want = stored.join(races, ["Series", "Season", "Round"], "left_anti").select(*cols).unionByName(incoming.select(*cols))
+    assert spark_rows(out) == spark_rows(want)
+    corrected = out.join(races, ["Series", "Season", "Round"], "left_semi")
+    assert corrected.groupBy("Series", "Season", "Round", "DriverID").count().where("count > 1").count() == 0
