@@ -1,0 +1,21 @@
+"""Size-checked broadcast of small join sides.
+
+A dimension is broadcast only after counting it: at most ``max_rows`` rows
+(a bound on what every executor must hold) goes out as a broadcast, anything
+larger joins by shuffle.  The counted frame is persisted so the count and the
+join read it once.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.joins import sized_broadcast
 from paddock.sources.tables import read_table
 
 # Demonym used in nationality fields -> country name used in circuit rows.
@@ -54,8 +55,8 @@ def home_race_flags(results: DataFrame, circuits: DataFrame, drivers: DataFrame)
         .groupBy("_d").agg(F.min("_dn").alias("_dn"))
     hosts = circuits.select(F.col("circuitId").alias("_c"), "country").distinct()
     base = (results.select("Series", "Season", "Round", "DriverID", "CircuitID", "Nationality", "ConstructorNationality")
-            .join(hosts, F.col("CircuitID") == F.col("_c"), "left")
-            .join(dims, F.col("DriverID") == F.col("_d"), "left")
+            .join(sized_broadcast(hosts), F.col("CircuitID") == F.col("_c"), "left")
+            .join(sized_broadcast(dims), F.col("DriverID") == F.col("_d"), "left")
             .withColumn("driver_nationality", F.coalesce("_dn", normalise_nationality(F.col("Nationality"))))
             .withColumn("team_nationality", normalise_nationality(F.col("ConstructorNationality"))))
     d = lookup.select(F.col("demonym").alias("_dd"), F.col("home").alias("driver_home_country"))
