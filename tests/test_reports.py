@@ -79,3 +79,10 @@ def test_results_qualy_one_row_per_entry(spark, sf001):
     assert df.count() == keys
     assert df.where("gap_to_pole_ms < 0").count() == 0
     assert df.where("quali_position IS NOT NULL").count() > 0.9 * keys
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pit_strategy_matches_sql(spark, folder, request):
+    from paddock.operators import strategy
+    d = request.getfixturevalue(folder)
+    assert_same(strategy.pit_strategy_summary_job(spark, d), duck(d), strategy.PIT_STRATEGY_SUMMARY_SQL)
