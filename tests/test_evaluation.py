@@ -46,3 +46,13 @@ def test_auc_single_class_is_null_and_ties_half(spark):
     assert ev.score_auc(df, ["g"]).first().auc_score == pytest.approx((1 + 0.5 + 1 + 1) / 4)
     one = spark.createDataFrame([(0, 0.3)], "label bigint, score double").withColumn("g", F.lit(1))
     assert ev.score_auc(one, ["g"]).first().auc_score is None
+
+
+def test_score_auc_agrees_with_spark_evaluator(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    scored = ev._scored(spark, sf001).where("Season = 2010").select(
+        F.col("label").cast("double").alias("label"), "score").withColumn("g", F.lit(1))
+    ours = ev.score_auc(scored, ["g"]).first().auc_score
+    spark_auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC",
+                                              numBins=0).evaluate(scored)
+    assert ours == pytest.approx(spark_auc, abs=1e-9)
