@@ -132,12 +132,38 @@ def _is_large(spark: SparkSession, rows: int) -> bool:
     return rows > LARGE_TRAINING_ROWS and bool(spark.sparkContext.getCheckpointDir())
 
 
+# Forest fits run one Spark job per tree level, each with one task per input
+# partition: too many small partitions multiply the per-level cost (48 inherited
+# partitions made a 4-candidate search 6x slower than 8).  Inputs are therefore
+# re-partitioned to about this many rows per partition, at least one per core.
+ROWS_PER_PARTITION = 200_000
+
+
+def model_input(prepared: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
+    """Sized, deterministically ordered and persisted model input, with its row count.
+
+    Rows are hash-partitioned and sorted by a hash of their content, so bootstrap
+    samples (drawn per partition in row order) repeat for the same seed and data.
+    """
+    spark = prepared.sparkSession
+    rows = prepared.count()
+    n = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+    data = prepared.repartition(n, "_order").sortWithinPartitions("_order").select(*columns)
+    return data.persist(), rows
+
+
+def _with_order(df: DataFrame) -> DataFrame:
+    cols = [c for c in df.columns if c != "_order"]
+    return df.withColumn("_order", F.xxhash64(F.struct(*[F.col(c) for c in cols])))
+
+
 def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "win") -> PipelineModel:
     """Preprocessing and a bootstrapped, unweighted forest fitted as one model."""
     prep = fit_preprocessing(train)
-    features = prep.transform(train).select("features", F.col(label).cast("double").alias(label)).persist()
+    prepared = prep.transform(_with_order(train)).select("_order", "features", F.col(label).cast("double").alias(label))
+    features, rows = model_input(prepared, ["features", label])
     try:
-        large = _is_large(train.sparkSession, features.count())
+        large = _is_large(train.sparkSession, rows)
         model = forest(params, label, large=large).fit(features)
     finally:
         features.unpersist()
@@ -164,10 +190,11 @@ def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: st
         # Fits of small training sets are latency-bound; run as many as there are cores.
         parallelism = max(1, min(len(grid) * 3, spark.sparkContext.defaultParallelism))
     prep = fit_preprocessing(train_with_folds)
-    data = prep.transform(train_with_folds).select(
-        "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col)).persist()
+    prepared = prep.transform(_with_order(train_with_folds)).select(
+        "_order", "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col))
+    data, rows = model_input(prepared, ["features", label, fold_col])
     try:
-        large = _is_large(spark, data.count())
+        large = _is_large(spark, rows)
         rf = forest(ForestParams(), label, large=large)
         builder = ParamGridBuilder()
         maps = []
