@@ -1,0 +1,50 @@
+"""Intermediate tables of one run, on the storage all executors share.
+
+``Scratch`` writes a frame as Parquet below the session's checkpoint folder and
+reads it back.  That cuts lineage, survives lost executors, and lets a later
+step read only the columns it needs.  ``close`` removes the run's own folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from paddock.config import checkpoint_dir
+
+# A side is broadcast only when a count shows at most this many rows.
+BROADCAST_ROWS = 200_000
+
+
+class Scratch:
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = f"{checkpoint_dir(spark)}/llm-{uuid.uuid4().hex}"
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Removes one table that this object wrote."""
+        self._delete(f"{self.path}/{name}")
+
+    def close(self) -> None:
+        self._delete(self.path)
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for a stored frame of at most ``max_rows`` narrow rows; larger ones join by shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, also where ``body`` uses it inside other lambdas."""
+    return F.element_at(F.transform(F.array(value), body), 1)
