@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.scratch import Scratch
+from paddock.llm.scratch import Scratch, broadcast_if_small
 
 TOKENS = 32  # minwise tokens a document can branch by
 TREES = 4
@@ -181,9 +181,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc").alias("doc"), F.first("tokens").alias("tokens")),
         "distinct")
     leaves = scratch.table(_in_blocks(_leaves(distinct, scratch)), "leaves")
-    texts = docs.join(leaves.select("doc").distinct(), "doc", "left_semi")
+    wanted = scratch.table(leaves.select("doc").distinct(), "wanted")
+    texts = docs.join(broadcast_if_small(wanted), "doc", "left_semi")
     sets = scratch.table(texts.mapInArrow(_sets(k), "doc bigint, shingles binary"), "sets")
-    links = leaves.join(sets, "doc").groupBy("leaf").applyInArrow(_links(percent), "a bigint, b bigint")
+    links = sets.join(broadcast_if_small(leaves), "doc").groupBy("leaf").applyInArrow(_links(percent), "a bigint, b bigint")
     components = connected_components(links, scratch)
     groups = distinct.select("high", "low", "doc").join(components.withColumnRenamed("vertex", "doc"), "doc", "left")
     groups = groups.select("high", "low", F.coalesce("component", "doc").alias("component"))
