@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,17 +29,17 @@ from pyspark.sql import functions as F
 from paddock.llm.scratch import Scratch
 
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 400_000  # a task forgets its pieces beyond this number; results do not depend on it
+CACHED_PIECES = 800_000  # a worker forgets its pieces beyond this number; results do not depend on it
 # For each control byte which of 4 x 4 bytes are present: a 2-bit field f stands for f + 1 bytes.
 _PRESENT = np.array([[b <= (c >> 2 * i & 3) for i in range(4) for b in range(4)] for c in range(256)])
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct space-separated piece once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
-    The pre-tokenizer always starts a new token at a single space between two other
-    characters, so the ids of a text are those of its pieces in order.  Texts with other
-    white space next to a space are encoded whole.
+    The pre-tokenizer always starts a new token at a single space or line end between two
+    other characters, and at a full stop or comma after a letter, so the ids of a text are
+    those of its pieces in order.  Texts with other white space next to these are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -46,51 +47,63 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.newline = self._whole("\n")
+        self.marks = {mark: self._whole(mark) for mark in "\n.,"}
+        # Ids by piece, without and with a space before it; None stands for a piece that can't be encoded alone.
         self.first: dict[str, bytes | None] = {}
         self.later: dict[str, bytes | None] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_words(self, words: list[str], known: dict[str, bytes | None], lead: str) -> None:
+        """Many words go in one text, a line each: a line end is a token of its own."""
+        line_end = np.frombuffer(self.marks["\n"], "<u4")[0]
+        for at in range(0, len(words), 500):
+            group = words[at:at + 500]
+            text = lead + f"\n{lead}".join(group)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, [*(4 * np.flatnonzero(ids == line_end)).tolist(), len(raw)], strict=True):
+                known[word] = raw[start:end]
+                start = end + 4
+
     def _learn(self, pieces: set[str], known: dict[str, bytes | None], lead: str) -> None:
-        if len(known) + len(pieces) > CACHED_PIECES:
+        if len(known) > CACHED_PIECES:
             known.clear()
-        else:
-            pieces = pieces - known.keys()
-        plain = []
-        for piece in pieces:
-            if not piece or piece[0].isspace() or piece[-1].isspace():
+        words, marked = set(), []
+        for piece in pieces.difference(known):
+            if not piece or piece[0].isspace() or piece[-1].isspace() or "\n" in piece:
                 known[piece] = None
-            elif "\n" in piece or len(self.newline) != 4:
-                known[piece] = self._whole(lead + piece)
+            elif piece[-1] in ".," and piece[-2:-1].isalpha():
+                marked.append(piece)
+                if piece[:-1] not in known:
+                    words.add(piece[:-1])
             else:
-                plain.append(piece)
-        # Many pieces go in one text, a line each: a line end is a token of its own.
-        groups = [plain[i:i + 5000] for i in range(0, len(plain), 5000)]
-        for group in groups:
-            encoded = self.tokenizer.encode_batch_fast(["\n".join(lead + p for p in group)], add_special_tokens=False)
-            ids = np.array(encoded[0].ids, "<u4")
-            ends = np.flatnonzero(ids == np.frombuffer(self.newline, "<u4")[0])
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(group, [*(4 * ends).tolist(), len(raw)], strict=True):
-                known[piece] = raw[start:end]
-                start = end + 4
+                words.add(piece)
+        self._encode_words(list(words), known, lead)
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + self.marks[piece[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [text.split(" ") for text in texts]
-        self._learn({pieces[0] for pieces in split}, self.first, "")
-        self._learn(set(chain.from_iterable(pieces[1:] for pieces in split)), self.later, " ")
-        out = []
-        for text, pieces in zip(texts, split, strict=True):
+        lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
+        self._learn({line[0] for text in lines for line in text}, self.first, "")
+        self._learn(set(chain.from_iterable(line[1:] for text in lines for line in text)), self.later, " ")
+        first, later, line_end, out = self.first, self.later.__getitem__, self.marks["\n"], []
+        for text, parts in zip(texts, lines, strict=True):
             try:
-                out.append(b"".join([self.first[pieces[0]], *map(self.later.__getitem__, pieces[1:])]))
+                out.append(line_end.join([first[line[0]] + b"".join(map(later, line[1:])) for line in parts]))
             except TypeError:
                 out.append(self._whole(text))
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> PieceEncoder:
+    """Shared by the tasks that one Python worker runs after each other."""
+    return PieceEncoder(tokenizer_file)
+
+
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of 32-bit numbers; the last group of four is filled with zeros."""
     filled = np.zeros(-(-len(ranks) // 4) * 4, "<u4")
@@ -109,7 +122,7 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def _tokenize(tokenizer_file: str, end_id: int, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         end = np.array([end_id], width).tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -125,8 +138,9 @@ def _count(width: str, vocabulary: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts += np.bincount(np.frombuffer(ids.as_py(), width), minlength=vocabulary)
+            for at in range(0, batch.num_rows, 1000):
+                ids = b"".join(batch.slice(at, 1000).column(0).to_pylist())
+                counts += np.bincount(np.frombuffer(ids, width), minlength=vocabulary)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
     return run
