@@ -48,6 +48,9 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.marks = {mark: self._whole(mark) for mark in "\n.,"}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how the vocabulary writes a space
         # Ids by piece, without and with a space before it; None stands for a piece that can't be encoded alone.
         self.first: dict[str, bytes | None] = {}
         self.later: dict[str, bytes | None] = {}
@@ -56,16 +59,17 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_words(self, words: list[str], known: dict[str, bytes | None], lead: str) -> None:
-        """Many words go in one text, a line each: a line end is a token of its own."""
-        line_end = np.frombuffer(self.marks["\n"], "<u4")[0]
+        """Many words go in one text: after a space each, or a line each, as a line end is a token of its own."""
+        line_end, gap = np.frombuffer(self.marks["\n"], "<u4")[0], 0 if lead else 4
         for at in range(0, len(words), 500):
             group = words[at:at + 500]
-            text = lead + f"\n{lead}".join(group)
+            text = lead + (lead or "\n").join(group)
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.after_space[ids])[1:] if lead else np.flatnonzero(ids == line_end)
             raw, start = ids.tobytes(), 0
-            for word, end in zip(group, [*(4 * np.flatnonzero(ids == line_end)).tolist(), len(raw)], strict=True):
+            for word, end in zip(group, [*(4 * ends).tolist(), len(raw)], strict=True):
                 known[word] = raw[start:end]
-                start = end + 4
+                start = end + gap
 
     def _learn(self, pieces: set[str], known: dict[str, bytes | None], lead: str) -> None:
         if len(known) > CACHED_PIECES:
