@@ -131,11 +131,11 @@ def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     high = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * MARGIN
     trusted_rows = rows.where("trusted")
     own = trusted_rows.groupBy("lang", "length").agg(high.alias("own"), F.count(F.lit(1)).alias("n"))
-    shared = trusted_rows.groupBy("length").agg(high.alias("shared"))
+    shared = trusted_rows.groupBy("length").agg(high.alias("shared"))  # at most 13 rows
     widest = trusted_rows.agg(F.max("perplexity") * MARGIN).first()[0]
     limits = F.coalesce(F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")), "shared", F.lit(widest).cast("double"))
     out = rows.join(own.withColumnRenamed("lang", "own_lang").withColumnRenamed("length", "own_length"),
                     F.col("lang").eqNullSafe(F.col("own_lang")) & (F.col("length") == F.col("own_length")), "left")
-    out = out.join(shared, "length", "left").withColumn("threshold", limits)
+    out = out.join(F.broadcast(shared), "length", "left").withColumn("threshold", limits)
     return out.select(F.col("doc").alias("doc_id"), "lang", "perplexity", "threshold",
                       F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("accepted"))
