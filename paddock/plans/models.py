@@ -288,8 +288,8 @@ def rolling_backtest(training: DataFrame, seasons: list[int], params: ForestPara
     return result
 
 
-def rolling_backtest_job(spark: SparkSession, data_dir: str, last_seasons: int = 4) -> DataFrame:
-    """Backtests the last ``last_seasons`` seasons that have earlier seasons with both classes to train on."""
+def rolling_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtests every season that has earlier seasons with both classes to train on."""
     training = datasets.training_frame(spark, data_dir).persist()
     by_season = training.groupBy("Season").agg(F.sum("win").alias("wins"), F.count(F.lit(1)).alias("rows")) \
         .orderBy("Season").collect()
@@ -299,4 +299,4 @@ def rolling_backtest_job(spark: SparkSession, data_dir: str, last_seasons: int =
             seasons.append(r.Season)
         wins_before += r.wins
         rows_before += r.rows
-    return rolling_backtest(training, seasons[-last_seasons:], ForestParams(trees=30, max_depth=12))
+    return rolling_backtest(training, seasons, ForestParams(trees=30, max_depth=12))

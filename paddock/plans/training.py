@@ -29,7 +29,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.schemas import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
@@ -96,60 +96,46 @@ def fit_preprocessing(train: DataFrame) -> PipelineModel:
                             stringOrderType="alphabetAsc", handleInvalid="keep").fit(prepared)
     sizes = [len(labels) for labels in indexer.labelsArray]
     kept_cats = [c for c, n in zip(CATEGORICAL_FEATURES, sizes) if n > 1]
-    kept_sizes = [n for n in sizes if n > 1]
     encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in kept_cats], outputCols=[f"o_{c}" for c in kept_cats],
                             dropLast=True, handleInvalid="keep")
     indexed = indexer.transform(prepared)
     encoder_model = encoder.fit(indexed)
     assembler = VectorAssembler(inputCols=[f"z_{c}" for c in NUMERIC_FEATURES] + [f"o_{c}" for c in kept_cats],
                                 outputCol="_raw_features", handleInvalid="keep")
-    # Each one-hot block has n slots (sorted categories; unseen dropped last); drop its first slot.
+    # A block has a slot for each sorted category and a last one for values unseen in training; both ends go.
     keep = list(range(len(NUMERIC_FEATURES)))
     offset = len(NUMERIC_FEATURES)
-    for n in kept_sizes:
-        keep.extend(range(offset + 1, offset + n))
-        offset += n
+    for slots in encoder_model.categorySizes:
+        keep.extend(range(offset + 1, offset + slots - 1))
+        offset += slots
     slicer = VectorSlicer(inputCol="_raw_features", outputCol="features", indices=keep)
     return PipelineModel(stages=[prep, indexer, encoder_model, assembler, slicer])
 
 
-# Above this many training rows, node ids are cached with the data and the cache is
-# checkpointed every few levels: it saves re-shipping deep trees and cuts lineage on
-# long fits.  Below it, the extra writes cost more than they save.
-LARGE_TRAINING_ROWS = 2_000_000
-
-
-def forest(params: ForestParams, label: str = "win", seed: int = SEED, large: bool = False) -> RandomForestClassifier:
+def forest(params: ForestParams, label: str = "win", seed: int = SEED) -> RandomForestClassifier:
     return RandomForestClassifier(
         labelCol=label, featuresCol="features", numTrees=params.trees, maxDepth=params.max_depth,
         minInstancesPerNode=params.min_leaf, impurity=params.impurity, featureSubsetStrategy=params.max_features,
         bootstrap=True, seed=seed, probabilityCol="probability", predictionCol="prediction",
-        rawPredictionCol="rawPrediction", cacheNodeIds=large, checkpointInterval=10 if large else -1,
+        rawPredictionCol="rawPrediction",
     )
 
 
-def _is_large(spark: SparkSession, rows: int) -> bool:
-    return rows > LARGE_TRAINING_ROWS and bool(spark.sparkContext.getCheckpointDir())
-
-
-# Forest fits run one Spark job per tree level, each with one task per input
-# partition: too many small partitions multiply the per-level cost (48 inherited
-# partitions made a 4-candidate search 6x slower than 8).  Inputs are therefore
-# re-partitioned to about this many rows per partition, at least one per core.
+# Forest fits run one Spark job per tree level, each with one task per input partition, so many small
+# partitions multiply the cost of a level.  The number depends on the rows alone: bootstrap samples are
+# drawn by partition, and the same data has to give the same forest on any cluster.
 ROWS_PER_PARTITION = 200_000
+LEAST_PARTITIONS = 8
 
 
-def model_input(prepared: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
-    """Sized, deterministically ordered and persisted model input, with its row count.
+def model_input(prepared: DataFrame, columns: list[str]) -> DataFrame:
+    """Sized, deterministically ordered and persisted model input.
 
     Rows are hash-partitioned and sorted by a hash of their content, so bootstrap
     samples (drawn per partition in row order) repeat for the same seed and data.
     """
-    spark = prepared.sparkSession
-    rows = prepared.count()
-    n = max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
-    data = prepared.repartition(n, "_order").sortWithinPartitions("_order").select(*columns)
-    return data.persist(), rows
+    n = max(LEAST_PARTITIONS, -(-prepared.count() // ROWS_PER_PARTITION))
+    return prepared.repartition(n, "_order").sortWithinPartitions("_order").select(*columns).persist()
 
 
 def _with_order(df: DataFrame) -> DataFrame:
@@ -161,10 +147,9 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: s
     """Preprocessing and a bootstrapped, unweighted forest fitted as one model."""
     prep = fit_preprocessing(train)
     prepared = prep.transform(_with_order(train)).select("_order", "features", F.col(label).cast("double").alias(label))
-    features, rows = model_input(prepared, ["features", label])
+    features = model_input(prepared, ["features", label])
     try:
-        large = _is_large(train.sparkSession, rows)
-        model = forest(params, label, large=large).fit(features)
+        model = forest(params, label).fit(features)
     finally:
         features.unpersist()
     return PipelineModel(stages=list(prep.stages) + [model])
@@ -192,10 +177,9 @@ def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: st
     prep = fit_preprocessing(train_with_folds)
     prepared = prep.transform(_with_order(train_with_folds)).select(
         "_order", "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col))
-    data, rows = model_input(prepared, ["features", label, fold_col])
+    data = model_input(prepared, ["features", label, fold_col])
     try:
-        large = _is_large(spark, rows)
-        rf = forest(ForestParams(), label, large=large)
+        rf = forest(ForestParams(), label)
         builder = ParamGridBuilder()
         maps = []
         for p in grid:
@@ -209,7 +193,7 @@ def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: st
         scores = list(cv_model.avgMetrics)
         best_i = max(range(len(scores)), key=lambda i: (scores[i], -i))
         best = grid[best_i]
-        final = forest(best, label, large=large).fit(data.select("features", label))
+        final = forest(best, label).fit(data.select("features", label))
     finally:
         data.unpersist()
     return PipelineModel(stages=list(prep.stages) + [final]), list(zip(grid, scores)), best_i

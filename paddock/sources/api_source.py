@@ -21,6 +21,7 @@ Transport is an option: ``http`` (``base_url``; URL pattern
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import urllib.error
 import urllib.request
@@ -31,7 +32,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 PAYLOAD_DDL = ("endpoint string, series bigint, season bigint, round bigint, page_offset bigint, status int, "
                "fetched_at timestamp, body string")
 LISTED = {"drivers": "<Driver ", "constructors": "<Constructor ", "circuits": '"circuitId"'}
-MAX_PAGES = 100_000
 
 
 class PageTask(InputPartition):
@@ -93,7 +93,7 @@ class PagesReader(DataSourceReader):
         return [PageTask(e, s) for e in self.endpoints for s in self.seasons]
 
     def _offset_walk(self, t: Transport, endpoint, season, rnd, stop_on_empty):
-        for i in range(MAX_PAGES):
+        for i in itertools.count():
             offset = i * t.page_size
             status, body = t.fetch(endpoint, season, rnd, offset)
             yield offset, status, body
@@ -108,7 +108,7 @@ class PagesReader(DataSourceReader):
             for offset, status, body in self._offset_walk(t, e, season, None, lambda b: _lists_items(e, b)):
                 yield (e, self.series_id, season, None, offset, status, now, body)
             return
-        for rnd in range(1, MAX_PAGES):
+        for rnd in itertools.count(1):
             first_ok = False
             for offset, status, body in self._offset_walk(t, e, season, rnd, _has_entries):
                 if offset == 0:

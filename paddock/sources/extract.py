@@ -86,9 +86,8 @@ def optional_element_text(el: Column) -> Column:
 
 
 def optional_number(c: Column) -> Column:
-    """Absent -> 0; empty -> NULL; otherwise the integer (non-numbers are caught by ``bad_number``)."""
-    return F.when(c.isNull(), F.lit(0).cast("bigint")).when(c == "", F.lit(None).cast("bigint")) \
-        .otherwise(F.trim(c).try_cast("bigint"))
+    """Absent -> 0; otherwise the integer (empty elements and other non-numbers reject the page)."""
+    return F.when(c.isNull(), F.lit(0).cast("bigint")).otherwise(F.trim(c).try_cast("bigint"))
 
 
 def empty_null(c: Column) -> Column:
@@ -104,7 +103,7 @@ def not_number(c: Column) -> Column:
 
 
 def bad_optional_integer(c: Column) -> Column:
-    return c.isNotNull() & (c != "") & F.trim(c).try_cast("bigint").isNull()
+    return c.isNotNull() & F.trim(c).try_cast("bigint").isNull()
 
 
 def _parse(pages: DataFrame, schema: str) -> DataFrame:
@@ -112,14 +111,22 @@ def _parse(pages: DataFrame, schema: str) -> DataFrame:
 
 
 def _split(pages: DataFrame, items: Column, bad: Callable[[Column], Column] | None,
-           needs_race: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(good pages with ``item`` exploded, rejected pages with a reason)."""
-    reason = F.when(F.lit(needs_race) & F.col("x.RaceTable.Race").isNull(), F.lit("no_race")) if needs_race \
-        else F.lit(None).cast("string")
+           needs: str | None = None, newest: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(good pages with ``item`` exploded, rejected pages with a reason).
+
+    Pages without the element ``needs`` are rejected.  ``newest`` keeps only the last fetched good
+    page of each race and offset, so a bad later page never hides a good earlier one.
+    """
+    reason = F.lit(None).cast("string") if needs is None else F.when(F.col(f"x.{needs}").isNull(), F.lit("no_race"))
     if bad is not None:
         reason = F.coalesce(reason, F.when(F.exists(F.coalesce(items, F.array()), bad), F.lit("bad_number")))
     tagged = pages.withColumn("_reason", reason).withColumn("_items", items)
-    good = tagged.where(F.col("_reason").isNull()).select("*", F.explode("_items").alias("item"))
+    good = tagged.where(F.col("_reason").isNull())
+    if newest:
+        page = Window.partitionBy("endpoint", "series", "season", "round", "page_offset")
+        last = F.row_number().over(page.orderBy(F.desc("fetched_at"), F.desc("body")))
+        good = good.withColumn("_last", last).where("_last = 1").drop("_last")
+    good = good.select("*", F.explode("_items").alias("item"))
     rejected = tagged.where(F.col("_reason").isNotNull()).select(*PAGE_COLUMNS, F.col("_reason").alias("reason"))
     return good, rejected
 
@@ -145,7 +152,7 @@ def _driver_cols(d: str) -> list[Column]:
     ]
 
 
-def extract_results(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extract_results(payloads: DataFrame, newest: bool = False) -> tuple[DataFrame, DataFrame]:
     """(results rows, rejected pages).  Race header is copied onto every result."""
     pages = _parse(usable_pages(payloads, "results"), RESULTS_XML_SCHEMA)
     items = F.col("x.RaceTable.Race.ResultsList.Result")
@@ -154,7 +161,7 @@ def extract_results(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (not_integer(r["_position"]) | not_number(r["_points"]) | bad_optional_integer(r["Grid"])
                 | bad_optional_integer(r["Laps"]) | bad_optional_integer(r["Driver"]["PermanentNumber"]))
 
-    good, rejected = _split(pages, items, bad, needs_race=True)
+    good, rejected = _split(pages, items, bad, "RaceTable.Race.Circuit", newest)
     rows = good.select(
         F.col("series").alias("Series"),
         F.trim(F.col("x.RaceTable._season")).try_cast("bigint").alias("Season"),
@@ -176,14 +183,14 @@ def extract_results(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.distinct(), page_rejects(payloads, "results").unionByName(rejected)
 
 
-def extract_qualifying(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extract_qualifying(payloads: DataFrame, newest: bool = False) -> tuple[DataFrame, DataFrame]:
     pages = _parse(usable_pages(payloads, "qualifying"), QUALIFYING_XML_SCHEMA)
     items = F.col("x.RaceTable.Race.QualifyingList.QualifyingResult")
 
     def bad(r: Column) -> Column:
         return not_integer(r["_position"]) | bad_optional_integer(r["Driver"]["PermanentNumber"])
 
-    good, rejected = _split(pages, items, bad, needs_race=True)
+    good, rejected = _split(pages, items, bad, "RaceTable.Race.Circuit", newest)
     rows = good.select(
         F.col("series").alias("Series"),
         F.trim(F.col("x.RaceTable._season")).try_cast("bigint").alias("Season"),
@@ -201,7 +208,7 @@ def extract_qualifying(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.distinct(), page_rejects(payloads, "qualifying").unionByName(rejected)
 
 
-def extract_pitstops(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def extract_pitstops(payloads: DataFrame, newest: bool = False) -> tuple[DataFrame, DataFrame]:
     """All pages of every race (every page_offset) count."""
     pages = _parse(usable_pages(payloads, "pitstops"), PITSTOPS_XML_SCHEMA)
     items = F.col("x.RaceTable.Race.PitStopsList.PitStop")
@@ -209,7 +216,7 @@ def extract_pitstops(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     def bad(r: Column) -> Column:
         return not_integer(r["_stop"]) | not_integer(r["_lap"])
 
-    good, rejected = _split(pages, items, bad, needs_race=True)
+    good, rejected = _split(pages, items, bad, "RaceTable.Race", newest)
     rows = good.select(
         F.col("series"),
         F.trim(F.col("x.RaceTable._season")).try_cast("bigint").alias("season"),
@@ -269,32 +276,37 @@ def keep_leading_rounds(df: DataFrame, group: list[str], round_col: str = "round
 
 
 def extract_standings(payloads: DataFrame, endpoint: str, kind: str, entity: str, id_attr: str,
-                      id_col: str) -> DataFrame:
+                      id_col: str) -> tuple[DataFrame, DataFrame]:
+    """(standings rows of the leading rounds, rejected pages).
+
+    A usable page without entries gives no rows, but its round counts as present.
+    """
     pages = _parse(usable_pages(payloads, endpoint), standings_xml_schema(kind, entity, id_attr))
-    items = F.col(f"x.StandingsTable.StandingsList.{kind}")
+    standings = F.col("x.StandingsTable.StandingsList")
+    season = F.trim(F.coalesce(F.col("x.StandingsTable._season"), standings["_season"])).try_cast("bigint")
+    rnd = F.trim(standings["_round"]).try_cast("bigint")
+    items = F.coalesce(standings[kind], F.array())
 
     def bad(r: Column) -> Column:
         return not_integer(r["_position"]) | not_number(r["_points"]) | not_integer(r["_wins"])
 
-    good, _ = _split(pages.where(F.col("x.StandingsTable.StandingsList").isNotNull()), items, bad)
-    rows = good.select(
-        F.col("series"),
-        F.trim(F.coalesce(F.col("x.StandingsTable._season"), F.col("x.StandingsTable.StandingsList._season")))
-        .try_cast("bigint").alias("season"),
-        F.trim(F.col("x.StandingsTable.StandingsList._round")).try_cast("bigint").alias("round"),
-        F.trim(F.col("item._position")).cast("bigint").alias("position"),
-        F.trim(F.col("item._points")).cast("double").alias("points"),
-        F.trim(F.col("item._wins")).cast("bigint").alias("wins"),
-        F.col(f"item.{entity}._{id_attr}").alias(id_col),
-    ).distinct()
-    return keep_leading_rounds(rows, ["series", "season"])
+    reason = F.when(standings.isNull(), "no_standings").when(season.isNull() | rnd.isNull() | F.exists(items, bad), "bad_number")
+    tagged = pages.select("*", reason.alias("reason"), season.alias("_season"), rnd.alias("_round"), items.alias("_items"))
+    good = tagged.where("reason is null").select("series", F.col("_season").alias("season"), F.col("_round").alias("round"), "_items")
+    rows = keep_leading_rounds(good, ["series", "season"]).select("series", "season", "round", F.explode("_items").alias("item"))
+    rows = rows.select(
+        "series", "season", "round", F.trim("item._position").cast("bigint").alias("position"),
+        F.trim("item._points").cast("double").alias("points"), F.trim("item._wins").cast("bigint").alias("wins"),
+        F.col(f"item.{entity}._{id_attr}").alias(id_col))
+    rejected = tagged.where("reason is not null").select(*PAGE_COLUMNS, "reason")
+    return rows.distinct(), page_rejects(payloads, endpoint).unionByName(rejected)
 
 
-def extract_driver_standings(payloads: DataFrame) -> DataFrame:
+def extract_driver_standings(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return extract_standings(payloads, "driverStandings", "DriverStanding", "Driver", "driverId", "driverId")
 
 
-def extract_constructor_standings(payloads: DataFrame) -> DataFrame:
+def extract_constructor_standings(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return extract_standings(payloads, "constructorStandings", "ConstructorStanding", "Constructor",
                              "constructorId", "constructorId")
 
@@ -341,6 +353,11 @@ def race_weather_summary(samples: DataFrame) -> DataFrame:
 
 # --- jobs: full loads write the table (replacing any earlier one) and return it -------------
 
+def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of the latest landing and the per-round pages of whole seasons together."""
+    return _payloads(spark, data_dir).unionByName(read_table(spark, data_dir, "season_payloads"))
+
+
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
@@ -382,11 +399,15 @@ def ingest_circuits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_driver_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(extract_driver_standings(_payloads(spark, data_dir)), spark, "driver_standings")
+    rows, rejects = extract_driver_standings(landed_pages(spark, data_dir))
+    replace_table(rejects, table_location(spark, "ingested/driver_standings_rejects"))
+    return _load(rows, spark, "driver_standings")
 
 
 def ingest_constructor_standings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(extract_constructor_standings(_payloads(spark, data_dir)), spark, "constructor_standings")
+    rows, rejects = extract_constructor_standings(landed_pages(spark, data_dir))
+    replace_table(rejects, table_location(spark, "ingested/constructor_standings_rejects"))
+    return _load(rows, spark, "constructor_standings")
 
 
 def rounds_per_season_job(spark: SparkSession, data_dir: str) -> DataFrame:

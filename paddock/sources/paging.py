@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.sources.extract import (
-    CONSTRUCTORS_XML_SCHEMA, DRIVERS_XML_SCHEMA, keep_leading_rounds, schedule_counts,
+    CONSTRUCTORS_XML_SCHEMA, DRIVERS_XML_SCHEMA, keep_leading_rounds, landed_pages, schedule_counts,
 )
 from paddock.sources.payloads import CIRCUITS_JSON_SCHEMA, xml_complete
 from paddock.sources.tables import read_table
@@ -39,9 +39,13 @@ def listed_items(endpoint: Column, body: Column) -> Column:
 
 
 def read_offset_pages(payloads: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Listing pages an offset-walking reader consumes, using the latest-fetched row per offset."""
+    """Listing pages an offset-walking reader consumes, using the latest-fetched row per offset.
+
+    Pages at offsets that the walk never asks for do not matter.
+    """
     group = ["endpoint", "series", "season"]
-    pages = payloads.where(F.col("endpoint").isin(*LISTING_ENDPOINTS)).select(
+    asked = F.col("endpoint").isin(*LISTING_ENDPOINTS) & (F.col("page_offset") % page_size == 0)
+    pages = payloads.where(asked).select(
         *group, "page_offset", "fetched_at",
         (F.coalesce(F.col("status") == 200, F.lit(False)) & (listed_items(F.col("endpoint"), F.col("body")) > 0)).alias("good"),
     )
@@ -87,12 +91,9 @@ def read_offset_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_round_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_round_pages(read_table(spark, data_dir, "payloads"))
+    return read_round_pages(landed_pages(spark, data_dir))
 
 
 def round_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Races still to load: the schedule after the cursor of the stored results."""
-    from paddock.operators.refresh import latest_cursor
-
-    schedule = schedule_counts(read_table(spark, data_dir, "payloads"))
-    return round_manifest(schedule, latest_cursor(read_table(spark, data_dir, "results")))
+    """Every scheduled race, as a full load needs them."""
+    return round_manifest(schedule_counts(read_table(spark, data_dir, "payloads")))

@@ -39,27 +39,24 @@ SESSIONS_JSON_SCHEMA = (
     "location: STRING, year: BIGINT, date_start: STRING>>"
 )
 
-_XML_ROOT_END = r"(</MRData>|<MRData[^>]*/>)\s*$"
-
-
 def _blank(body: Column) -> Column:
     return body.isNull() | (F.trim(body) == "")
 
 
+def xml_parses(body: Column) -> Column:
+    """True when the body is one whole XML document, whatever it holds."""
+    root = F.from_xml(body, "_corrupt_record STRING, _offset STRING", {"mode": "PERMISSIVE"})
+    return root.isNotNull() & root["_corrupt_record"].isNull() & body.rlike(r">\s*$")
+
+
 def xml_complete(body: Column) -> Column:
-    """True when the body is a whole XML document of the namespace (root attributes parse)."""
-    root = F.from_xml(body, "_offset STRING, _xmlns STRING", {"mode": "PERMISSIVE"})
+    """True when the body is a whole XML document of the namespace."""
     declared = F.regexp_extract(body, r"<MRData[^>]*\sxmlns=\"([^\"]*)\"", 1)
-    return (root["_offset"].isNotNull() & body.rlike(_XML_ROOT_END) & (declared == F.lit(NAMESPACE)))
+    return (declared == F.lit(NAMESPACE)) & xml_parses(body)
 
 
-def json_complete(endpoint: Column, body: Column) -> Column:
-    circuits = F.from_json(body, CIRCUITS_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    weather = F.from_json(body, WEATHER_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    sessions = F.from_json(body, SESSIONS_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    return (F.when(endpoint == "circuits", circuits.isNotNull() & circuits["MRData"].isNotNull())
-            .when(endpoint == "weather", weather.isNotNull())
-            .otherwise(sessions.isNotNull()))
+def json_complete(body: Column) -> Column:
+    return F.try_parse_json(body).isNotNull() & body.rlike(r"[\]}]\s*$")
 
 
 def has_race(body: Column) -> Column:
@@ -69,7 +66,7 @@ def has_race(body: Column) -> Column:
 
 def rejection_reason(endpoint: Column, status: Column, body: Column) -> Column:
     is_json = endpoint.isin(*JSON_ENDPOINTS)
-    complete = F.when(is_json, json_complete(endpoint, body)).otherwise(xml_complete(body))
+    complete = F.when(is_json, json_complete(body)).otherwise(xml_parses(body))
     return (
         F.when(status.isNull() | (status != 200), F.lit("status"))
         .when(_blank(body), F.lit("empty"))
@@ -91,7 +88,7 @@ def usable_pages(payloads: DataFrame, endpoint: str) -> DataFrame:
     """Pages of one endpoint with status 200 whose body parses completely (no race check)."""
     p = payloads.where(F.col("endpoint") == endpoint)
     body = F.col("body")
-    complete = json_complete(F.col("endpoint"), body) if endpoint in JSON_ENDPOINTS else xml_complete(body)
+    complete = json_complete(body) if endpoint in JSON_ENDPOINTS else xml_complete(body)
     return p.where((F.col("status") == 200) & ~_blank(body) & F.coalesce(complete, F.lit(False)))
 
 

@@ -46,11 +46,16 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
     Write errors propagate; a failed job never leaves a silently empty table.
     """
-    writer = df.write.mode("overwrite")
+    _write(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        # One task holds a partition's rows, so a partition is one file instead of one per task.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -66,14 +71,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> D
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _write(df, path, partition_by)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
-    return spark.read.parquet(path)
-
-
-def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Runs stored SQL over named frames registered as temporary views."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.read.schema(df.schema).parquet(path)

@@ -44,5 +44,5 @@ def test_round_walk_stops_at_first_missing_round(spark):
     fetched = sorted((r["round"], r.status) for r in got.collect())
     assert (1, 200) in fetched and (2, 200) in fetched and (3, 404) in fetched
     assert all(r != 4 for r, _ in fetched)
-    standings = extract.extract_driver_standings(got)
+    standings, _ = extract.extract_driver_standings(got)
     assert sorted(r["round"] for r in standings.collect()) == [1, 2]

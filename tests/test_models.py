@@ -54,3 +54,23 @@ def test_grid_order_and_size():
     assert len(training.grid_candidates(training.TRACKED_GRID)) == 48
     first = training.grid_candidates(training.FULL_GRID)[0]
     assert (first.min_leaf, first.trees, first.impurity, first.max_depth, first.max_features) == (1, 30, "gini", 18, "sqrt")
+
+
+def test_one_hot_blocks_line_up(spark):
+    """Three varying text columns with NULLs: exact vectors, and unseen values encode as zeros."""
+    from paddock.plans.training import fit_preprocessing
+    from paddock.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+
+    first, second, third = CATEGORICAL_FEATURES[:3]
+
+    def frame(rows):
+        numbers = ", ".join(f"`{c}` double" for c in NUMERIC_FEATURES)
+        texts = ", ".join(f"`{c}` string" for c in CATEGORICAL_FEATURES)
+        filled = [[1.0] * len(NUMERIC_FEATURES) + [*row, *["same"] * (len(CATEGORICAL_FEATURES) - 3)] for row in rows]
+        return spark.createDataFrame(filled, f"{numbers}, {texts}")
+
+    model = fit_preprocessing(frame([("a", "x", "p"), ("b", "y", "q"), ("c", None, "r"), ("a", "x", "p")]))
+    scored = model.transform(frame([("a", "x", "p"), ("b", "y", "q"), ("c", None, "r"), ("new", "new", "new"), ("a", "y", "new")]))
+    blocks = [list(r.features.toArray())[len(NUMERIC_FEATURES):] for r in scored.select("features").collect()]
+    # Sorted categories without the first: b c | y NULL | q r.
+    assert blocks == [[0, 0, 0, 0, 0, 0], [1, 0, 1, 0, 1, 0], [0, 1, 0, 1, 0, 1], [0, 0, 0, 0, 0, 0], [0, 0, 1, 0, 0, 0]]
