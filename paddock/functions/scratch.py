@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.config import checkpoint_dir
@@ -21,7 +21,7 @@ BROADCAST_ROWS = 200_000
 class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.path = f"{checkpoint_dir(spark)}/llm-{uuid.uuid4().hex}"
+        self.path = f"{checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{name}"
@@ -43,8 +43,3 @@ class Scratch:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint for a stored frame of at most ``max_rows`` narrow rows; larger ones join by shuffle."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once, also where ``body`` uses it inside other lambdas."""
-    return F.element_at(F.transform(F.array(value), body), 1)
