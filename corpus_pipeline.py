@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import decontamination, jobs, mixing, near_duplicates, quality, token_files
-from paddock.llm.scratch import Scratch, broadcast_if_small
+from paddock.functions.scratch import Scratch, broadcast_if_small
 from paddock.sources.tables import read_table
 
 KEPT_SHARE = 0.9  # of all tokens; what overweight sources have beyond their share goes

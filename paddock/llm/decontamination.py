@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, broadcast_if_small, let
+from paddock.functions.scratch import Scratch, broadcast_if_small
+from paddock.llm.lambdas import let
 
 WINDOW = 8  # a power of two
 COVERED = 0.5  # share of an item's windows that a document must hold

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import let
+from paddock.llm.lambdas import let
 
 GRAM = 5
 WINDOW = 16

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, broadcast_if_small
+from paddock.functions.scratch import Scratch, broadcast_if_small
 
 MIN_CHARS = 30  # shorter lines recur by chance and are always kept
 _BASE = 0x5851F42D4C957F2D

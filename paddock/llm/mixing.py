@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, broadcast_if_small
+from paddock.functions.scratch import Scratch, broadcast_if_small
 
 BUCKET_BITS = 10  # a leaf's order is summed up in 2**10 stretches, each of which one task walks through
 

@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.components import connected_components
-from paddock.llm.scratch import Scratch, broadcast_if_small
+from paddock.functions.components import connected_components
+from paddock.functions.scratch import Scratch, broadcast_if_small
 
 TOKENS = 32  # minwise tokens a document can branch by
 TREES = 4

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.scratch import Scratch, broadcast_if_small
+from paddock.functions.scratch import Scratch, broadcast_if_small
 
 SYMBOLS = 128
 QUANTILE = 0.999  # share of trusted documents a language keeps at least
