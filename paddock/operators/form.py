@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from paddock.config import table_location
 from paddock.functions.digest import digest_aggregates
-from paddock.functions.joins import sized_broadcast
 from paddock.schemas import FLAG_COLUMNS, HISTORY_COLUMNS
 from paddock.sources.tables import overwrite_partitions, path_exists, read_table, replace_table
 
@@ -87,8 +86,7 @@ def results_history(results: DataFrame, constructors: DataFrame, circuits: DataF
                     drivers: DataFrame) -> DataFrame:
     """The history feature table: results rows with flags and dimension attributes, distinct.
 
-    Dimensions are de-duplicated and broadcast when a count proves them small
-    (``sized_broadcast``); larger ones join by shuffle.
+    Dimensions are de-duplicated; Spark broadcasts those that it measures as small.
     De-duplication happens before the dimension joins.  That is equivalent to
     de-duplicating after them because every dimension side is distinct, and it
     keeps the distinct on the window's partitioning (no extra exchange).
@@ -102,9 +100,9 @@ def results_history(results: DataFrame, constructors: DataFrame, circuits: DataF
     )
     rows = flagged.select(*base_cols, "DifferenceGridPosition", *FLAG_COLUMNS).distinct()
     joined = (
-        rows.join(sized_broadcast(team_ids(constructors)), F.col("ConstructorName") == F.col("_team_name"), "left")
-        .join(sized_broadcast(circuit_countries(circuits)), F.col("CircuitID") == F.col("_circuit_id"), "left")
-        .join(sized_broadcast(driver_names(drivers)), F.col("DriverID") == F.col("_driver_id"), "left")
+        rows.join(team_ids(constructors), F.col("ConstructorName") == F.col("_team_name"), "left")
+        .join(circuit_countries(circuits), F.col("CircuitID") == F.col("_circuit_id"), "left")
+        .join(driver_names(drivers), F.col("DriverID") == F.col("_driver_id"), "left")
     )
     return joined.select(*HISTORY_COLUMNS)
 

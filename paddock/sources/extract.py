@@ -230,13 +230,15 @@ def extract_pitstops(payloads: DataFrame, newest: bool = False) -> tuple[DataFra
     return rows.distinct(), page_rejects(payloads, "pitstops").unionByName(rejected)
 
 
-def extract_drivers(payloads: DataFrame) -> DataFrame:
+def extract_drivers(payloads: DataFrame, with_time: bool = False) -> DataFrame:
+    """Listed drivers, each different row once; ``with_time`` adds when their page was fetched."""
     pages = _parse(usable_pages(payloads, "drivers"), DRIVERS_XML_SCHEMA)
     good, _ = _split(pages, F.col("x.DriverTable.Driver"), None)
     return good.select(
         F.col("item._driverId").alias("driverId"), F.col("item._url").alias("url"),
         empty_null(F.col("item.GivenName")).alias("GivenName"), empty_null(F.col("item.FamilyName")).alias("FamilyName"),
         empty_null(F.col("item.DateOfBirth")).alias("DateOfBirth"), empty_null(F.col("item.Nationality")).alias("Nationality"),
+        *(["fetched_at"] if with_time else []),
     ).distinct()
 
 
