@@ -13,7 +13,8 @@ Every fetched page, failed ones included, is returned as a row; validation and
 extraction are separate Spark steps (``paddock.sources.payloads``/``extract``).
 
 Transport is an option: ``http`` (``base_url``; URL pattern
-``{base_url}/{series}/{season}/{round}/{endpoint}.xml?limit=..&offset=..``) or
+``{base_url}/{series}/{season}/{round}/{endpoint}.xml?limit=..&offset=..``,
+``{season}.xml`` for schedules, ``circuits.json`` for circuits) or
 ``files`` (``root``; pages stored as ``{root}/{endpoint}/{season}/{round}/{offset}.txt``,
 ``_`` for an absent part), which serves landed pages offline.
 """
@@ -23,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import time
 import urllib.error
 import urllib.request
 
@@ -32,6 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 PAYLOAD_DDL = ("endpoint string, series bigint, season bigint, round bigint, page_offset bigint, status int, "
                "fetched_at timestamp, body string")
 LISTED = {"drivers": "<Driver ", "constructors": "<Constructor ", "circuits": '"circuitId"'}
+ATTEMPTS = 5  # for answers 429 and 5xx and broken connections; the pause doubles each time
 
 
 class PageTask(InputPartition):
@@ -52,6 +55,7 @@ class Transport:
         self.series = options.get("series", "")
         self.page_size = int(options.get("page_size", "30"))
         self.timeout = float(options.get("timeout", "30"))
+        self.pause = float(options.get("pause", "1"))
 
     def fetch(self, endpoint: str, season, rnd, offset: int) -> tuple[int, str | None]:
         if self.kind == "files":
@@ -60,15 +64,26 @@ class Transport:
                 return 404, None
             with open(path, encoding="utf-8") as fh:
                 return 200, fh.read()
-        parts = [self.base_url, self.series] + [str(p) for p in (season, rnd) if p is not None]
-        url = "/".join(p for p in parts if p) + f"/{endpoint}.xml?limit={self.page_size}&offset={offset}"
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, None
-        except OSError:
-            return 599, None
+        url = "/".join(p for p in (self.base_url, self.series, self.address(endpoint, season, rnd, offset)) if p)
+        for attempt in range(ATTEMPTS):
+            if attempt:
+                time.sleep(self.pause * 2 ** attempt)
+            try:
+                with urllib.request.urlopen(url, timeout=self.timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8")
+            except urllib.error.HTTPError as err:
+                if err.code != 429 and err.code < 500:
+                    return err.code, None
+                failure = err
+            except OSError as err:
+                failure = err
+        # An error, so that Spark runs the task again instead of taking the failure for the end of the data.
+        raise ConnectionError(f"no answer from {url} in {ATTEMPTS} attempts") from failure
+
+    def address(self, endpoint: str, season, rnd, offset: int) -> str:
+        """Address below the series: a schedule is its season's own page, and circuits come as JSON."""
+        path = "/".join(str(p) for p in (season, rnd, None if endpoint == "schedule" else endpoint) if p is not None)
+        return f"{path}.{'json' if endpoint == 'circuits' else 'xml'}?limit={self.page_size}&offset={offset}"
 
 
 def _lists_items(endpoint: str, body: str | None) -> bool:

@@ -46,3 +46,36 @@ def test_round_walk_stops_at_first_missing_round(spark):
     assert all(r != 4 for r, _ in fetched)
     standings, _ = extract.extract_driver_standings(got)
     assert sorted(r["round"] for r in standings.collect()) == [1, 2]
+
+
+def test_failed_requests_are_repeated_and_then_raise(monkeypatch):
+    import io
+    import urllib.error
+
+    import pytest
+
+    from paddock.sources import api_source
+
+    transport = api_source.Transport({"base_url": "http://api.invalid", "series": "s", "pause": "0"})
+    assert transport.address("schedule", 2024, None, 0) == "2024.xml?limit=30&offset=0"
+    assert transport.address("circuits", None, None, 30) == "circuits.json?limit=30&offset=30"
+    assert transport.address("results", 2024, 3, 0) == "2024/3/results.xml?limit=30&offset=0"
+    answers, asked = [429, 503, 200], []
+
+    class Page(io.BytesIO):
+        status = 200
+
+    def answer(url, timeout):
+        asked.append(url)
+        code = answers.pop(0)
+        if code != 200:
+            raise urllib.error.HTTPError(url, code, "made up for the test", None, None)
+        return Page(b"<a/>")
+
+    monkeypatch.setattr(api_source.urllib.request, "urlopen", answer)
+    assert transport.fetch("drivers", None, None, 0) == (200, "<a/>") and len(asked) == 3
+    answers[:] = [404]
+    assert transport.fetch("drivers", None, None, 30) == (404, None)
+    answers[:] = [500] * api_source.ATTEMPTS
+    with pytest.raises(ConnectionError):
+        transport.fetch("drivers", None, None, 60)
