@@ -8,6 +8,8 @@ step read only the columns it needs.  ``close`` removes the run's own folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,21 @@ from paddock.config import checkpoint_dir
 
 # A side is broadcast only when a count shows at most this many rows.
 BROADCAST_ROWS = 200_000
+# Rows that a Python worker gets at once.  Spark's default of 10,000 means tens of megabytes of whole
+# texts, held by the executor and the worker at the same time.
+ARROW_ROWS = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hands rows to Python workers in batches of ``ARROW_ROWS`` in the jobs that start inside."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ARROW_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 class Scratch:
@@ -25,7 +42,8 @@ class Scratch:
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{name}"
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
