@@ -4,7 +4,9 @@ Names, numbers and units in a text become typed placeholders; what is left is th
 template.  Windows of ``WINDOW`` template words are hashed on both sides and joined.  A
 document that holds at least half of an item's windows is a candidate.  Then the values
 behind the placeholders decide: in a re-used question the same value of the item always
-stands against the same value of the document.  Everything is built-in expressions.
+stands against the same value of the document.  A document may hold several versions of
+an item, so each passage is judged by itself and one that passes is enough.  Everything is
+built-in expressions.
 """
 
 from __future__ import annotations
@@ -66,6 +68,18 @@ def _slots(marked: Column) -> Column:
     return let(F.split(marked, " "), lambda words: let(_windows(marked), lambda hashes: window(words, hashes)))
 
 
+def _passages(start: Column, length: Column) -> Column:
+    """The passages of a document that a window counts for, by where an item of ``length`` words would start.
+
+    These are the whole document, the exact start, and two overlapping ranges of starts: words added to or missing
+    from a copy shift its start, while the next copy starts a whole item later.
+    """
+    near = F.floor(start / length)
+    shifted = F.floor(start / length + 0.5)
+    return F.array(*[F.struct(F.lit(i).alias("kind"), at.cast("bigint").alias("at"))
+                     for i, at in enumerate([F.lit(0), start, near, shifted])])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", scratch: Scratch | None = None) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id, item_id, windows, item_windows, slots, changed, kind``.
@@ -77,28 +91,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     scratch = scratch or Scratch(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), marked_text(F.col(item_text_col)).alias("marked")).distinct()
-    items = items.select("item", F.explode(_slots(F.col("marked"))).alias("at")).select("item", "at.window", "at.values")
+    items = items.select("item", F.size(F.split("marked", " ")).alias("length"), F.posexplode(_slots(F.col("marked"))).alias("no", "at"))
+    items = items.select("item", "length", "no", "at.window", "at.values")
     items = scratch.table(items.where(F.size("values") <= WINDOW // 2), "item-windows")
     known = items.select("item", "window").distinct()
     sizes = known.groupBy("item").agg(F.count(F.lit(1)).alias("item_windows"))
     known = broadcast_if_small(scratch.table(known, "known"))
     found = docs.select("doc", F.explode(_windows(marked_text(F.col("text")))).alias("window")).join(known, "window")
     found = found.distinct().groupBy("doc", "item").agg(F.count(F.lit(1)).alias("windows")).join(sizes, "item")
-    found = scratch.table(found.where(F.col("windows") >= COVERED * F.col("item_windows")), "found")
+    found = scratch.table(found.where(F.col("windows") >= COVERED * F.col("item_windows")).drop("windows"), "found")
     held = docs.join(broadcast_if_small(found.select("doc").distinct()), "doc", "left_semi")
-    held = held.select("doc", F.explode(_slots(marked_text(F.col("text")))).alias("at")).where(F.size("at.values") > 0)
-    held = held.select("doc", "at.window", F.col("at.values").alias("here"))
-    pairs = found.select("doc", "item").join(items.where(F.size("values") > 0), "item").join(held, ["doc", "window"])
-    pairs = pairs.select("doc", "item", F.explode(F.arrays_zip("values", "here")).alias("slot"))
-    pairs = pairs.groupBy("doc", "item", "slot.values", "slot.here").agg(F.count(F.lit(1)).alias("n"))
-    slots = pairs.groupBy("doc", "item", "values").agg(
+    held = held.select("doc", F.posexplode(_slots(marked_text(F.col("text")))).alias("place", "at"))
+    held = held.select("doc", "place", "at.window", F.col("at.values").alias("here"))
+    hits = found.select("doc", "item").join(items, "item").join(held, ["doc", "window"])
+    hits = hits.select("doc", "item", F.explode(_passages(F.col("place") - F.col("no"), F.col("length"))).alias("passage"), "window", "values", "here")
+    passage = ["doc", "item", "passage"]
+    hits = scratch.table(hits.groupBy(*passage, "window", "values", "here").agg(F.count(F.lit(1)).alias("times")), "hits")
+    covered = hits.select(*passage, "window").distinct().groupBy(*passage).agg(F.count(F.lit(1)).alias("windows"))
+    pairs = hits.select(*passage, "times", F.explode(F.arrays_zip("values", "here")).alias("slot"))
+    pairs = pairs.groupBy(*passage, "slot.values", "slot.here").agg(F.sum("times").alias("n"))
+    slots = pairs.groupBy(*passage, "values").agg(
         F.sum("n").alias("n"), F.max("n").alias("most"), F.max(F.when(F.col("values") == F.col("here"), F.col("n"))).alias("same"))
-    slots = slots.groupBy("doc", "item").agg(
+    slots = slots.groupBy(*passage).agg(
         F.count(F.lit(1)).alias("slots"), F.sum("n").alias("n"), F.sum("most").alias("most"),
         F.count(F.when(F.coalesce("same", F.lit(0)) < F.col("most"), 1)).alias("changed"))
-    out = found.join(slots, ["doc", "item"], "left").where(F.col("n").isNull() | (F.col("most") >= STEADY * F.col("n")))
-    changed = F.coalesce("changed", F.lit(0))
+    out = covered.join(slots, passage, "left").join(found, ["doc", "item"]).where(F.col("windows") >= COVERED * F.col("item_windows"))
+    out = out.where(F.col("n").isNull() | (F.col("most") >= STEADY * F.col("n")))
+    changed, count = F.coalesce("changed", F.lit(0)), F.coalesce("slots", F.lit(0))
+    # The passage that holds most of the item speaks for the document, among equals the one with fewest changes.
+    best = F.max(F.struct("windows", (-changed).alias("unchanged"), count.alias("slots"), "item_windows")).alias("best")
+    out = out.groupBy("doc", "item").agg(best).select("doc", "item", "best.*").withColumn("changed", -F.col("unchanged"))
     return out.select(
-        F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "windows", "item_windows",
-        F.coalesce("slots", F.lit(0)).alias("slots"), changed.alias("changed"),
-        F.when(changed > 0, "reworded").otherwise("verbatim").alias("kind"))
+        F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "windows", "item_windows", "slots", "changed",
+        F.when(F.col("changed") > 0, "reworded").otherwise("verbatim").alias("kind"))

@@ -141,6 +141,16 @@ def test_benchmark_questions_are_found_with_other_values(spark, text, kind):
     assert [r.kind for r in find_leaks(docs, items).collect()] == ([kind] if kind else [])
 
 
+@pytest.mark.parametrize(("extra", "kind"), [("", "verbatim"), ("gladly ", "reworded")])
+def test_copy_among_versions_with_other_values_is_found(spark, extra, kind):
+    versions = [QUESTION.replace("John", name).replace("12", str(n)).replace("Mary", other).replace("5 kg", f"{n} kg").replace("3", str(n))
+                for n, name, other in [(40, "Peter", "Ruth"), (51, "Frank", "Emma"), (62, "Oscar", "Jane")]]
+    copy = QUESTION.replace("then John", f"then {extra}John")
+    docs = spark.createDataFrame([(1, "\n".join([*versions[:2], copy, versions[2]]))], "doc_id int, text string")
+    items = spark.createDataFrame([(7, QUESTION)], "item_id int, text string")
+    assert [(r.item_id, r.kind) for r in find_leaks(docs, items).collect()] == [(7, kind)]
+
+
 def test_values_that_do_not_match_up_are_no_leak(spark):
     item = "Ask Ann about it, then Ann told Ann that Ann and Ann were Ann again, so Ann left."
     names = iter("Bea Cid Dan Eve Fay Gus Hal".split())
