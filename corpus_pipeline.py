@@ -13,6 +13,7 @@ from paddock.llm import decontamination, jobs, mixing, near_duplicates, quality,
 from paddock.functions.scratch import Scratch, broadcast_if_small
 from paddock.sources.tables import read_table
 
+SIMILAR = 80  # percent of shared shingles from which documents count as near duplicates
 KEPT_SHARE = 0.9  # of all tokens; what overweight sources have beyond their share goes
 
 
@@ -31,7 +32,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     scratch = Scratch(spark)
-    groups = near_duplicates.near_duplicate_groups(docs, scratch=scratch)
+    groups = near_duplicates.near_duplicate_groups(docs, percent=SIMILAR, scratch=scratch)
     return _without(docs, groups.where("not kept"), scratch)
 
 

@@ -5,7 +5,8 @@ collapse first.  Every remaining set enters several independent trees: a tree
 sends it down branches picked by minwise tokens, so similar sets meet in the same
 nodes.  A node with few members is compared exhaustively on full sets; a larger
 one branches again by further tokens.  A pair at similarity 0.85 is missed by one
-tree with probability about 0.03 at most, by all four with about one in a million.
+tree with probability about 0.03 at most, by all four with about one in a million;
+at 0.8 it is 0.06 and about one in 80,000.
 
 Only spanning links leave a comparison, so a large group of similar texts yields
 as many rows as it has members, not all their pairs.
