@@ -4,7 +4,7 @@ Two texts are one edit apart exactly if deleting one character from one or both
 the same string.  So every line emits its deletion variants as hashed keys and equal keys
 join; the edit distance of what meets is then checked on the lines themselves.
 
-Repeats collapse first.  One edit leaves the first or the last half of a line as it was,
+Exact repeats collapse first, at every length.  One edit leaves the first or the last half of a line as it was,
 so only lines that share a half with another line emit variants.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.scratch import Scratch, broadcast_if_small
 
-MIN_CHARS = 30  # shorter lines recur by chance and are always kept
+MIN_CHARS = 30  # shorter lines are often one edit apart by chance, so only their exact repeats go
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -83,26 +83,29 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         scratch: Scratch | None = None) -> DataFrame:
     """One row per document: ``doc_id, text, n_lines, n_removed``.
 
-    A line of at least ``min_chars`` characters goes if an earlier one, by ``(doc_id, line number)``, equals it or
-    is one inserted, deleted or replaced character away; that earlier line need not have stayed itself.
+    A line goes if an earlier one, by ``(doc_id, line number)``, equals it; lines of white space stay.  Of lines of at
+    least ``min_chars`` characters, one also goes if an earlier one is one inserted, deleted or replaced character
+    away; that earlier line need not have stayed itself.
     NULL texts stay NULL with 0 lines; a text without any line left is empty.  Ids are unique integers.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.length("line") >= min_chars)
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line")).where(F.col("line").rlike(r"\S"))
     size = F.length("line")
-    halves = [k.alias(f"half{i}") for i, k in enumerate(_halves(F.col("line"), size) + _halves(F.col("line"), size + 1))]
-    names = ["half0", "half1", "half2", "half3"]
+    # The first two keys tell equal lines; the other two find a longer partner, which short lines do not look for.
+    longer = [F.when(size >= min_chars, k) for k in _halves(F.col("line"), size + 1)]
+    halves = [k.alias(f"half{i}") for i, k in enumerate(_halves(F.col("line"), size) + longer)]
+    same, names = ["half0", "half1"], ["half0", "half1", "half2", "half3"]
     places = scratch.table(lines.select(F.struct("doc", "no").alias("place"), *halves), "places")
     distinct = places.groupBy(*names).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     distinct = scratch.table(distinct, "distinct")
-    sides = distinct.select("first", F.explode(F.array(*names)).alias("half"))
+    sides = distinct.where("half2 is not null").select("first", F.explode(F.array(*names)).alias("half"))
     shared = sides.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
     alike = scratch.table(sides.join(shared, "half", "left_semi").select(F.col("first").alias("place")).distinct(), "alike")
     texts = lines.select(F.struct("doc", "no").alias("place"), "line").join(broadcast_if_small(alike), "place", "left_semi")
     near = _near_repeats(scratch.table(texts, "texts")).select(F.col("place").alias("first"), F.lit(True).alias("near"))
     repeated = distinct.join(near, "first", "left").where("near or n > 1")
-    gone = places.join(repeated, names).where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
+    gone = places.join(repeated.select(*same, "first", "near"), same).where(F.col("near").isNotNull() | (F.col("place") != F.col("first")))
     gone = gone.groupBy("place.doc").agg(F.collect_set("place.no").alias("gone"))
     every = F.split("text", "\n")
     kept = F.array_join(F.filter(every, lambda _, i: ~F.array_contains("gone", i)), "\n")

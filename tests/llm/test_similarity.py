@@ -108,6 +108,13 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs, min_chars=5).collect()} == want
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    rows = [(1, "Menu\n\n \nx"), (2, "Menu\n\n \nMenus\ny\nx"), (3, "é\né\n")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: ("Menu\n\n \nx", 4, 0), 2: ("\n \nMenus\ny", 6, 2), 3: ("é\n", 3, 1)}
+
+
 def test_winnowing_keeps_rightmost_minima_and_finds_shared_passages(spark):
     rng = random.Random(8)
     passage = " ".join(f"p{i}" for i in range(GRAM + WINDOW - 1))
