@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, histogram_shards, line_dedup, mixing, near_duplicates, quality, token_files
+from paddock.llm import (
+    decontamination, fill_in_middle, histogram_shards, line_dedup, mixing, near_duplicates, quality, repeated_passages, token_files,
+)
 from paddock.functions.scratch import Scratch
 from paddock.sources.tables import read_table
 
@@ -75,3 +77,19 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether its language's threshold accepts it."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    out = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes and more that stand elsewhere too."""
+    out = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run.length)
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
