@@ -14,7 +14,8 @@ Sorting all suffixes of a corpus would take many times its size, so the work is
    content.  A task sorts one bucket at a time, and the number of buckets follows the corpus.
 
 Keys that a piece of the corpus holds several times leave it once, so a passage found in a
-third of all documents does not fill a bucket.  Keys are 96-bit hashes of the bytes compared.
+third of all documents does not fill a bucket.  Keys are 64-bit hashes of the bytes compared,
+within buckets that another hash picks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ SLICE = 1 << 20  # suffixes hashed together
 BUCKET_BYTES = 8 << 20  # text per bucket
 
 SAMPLED, FIRST, COPY, TIED = range(4)  # what a recorded offset is
-_DEALT = "bucket bigint, docs binary, places binary, high binary, low binary, more binary, marks binary"
+_DEALT = "bucket bigint, docs binary, places binary, high binary, low binary, marks binary"
 _FOUND = "doc bigint, kind int, places binary"
 _MANY, _QUIET = 1, 2
 
@@ -55,10 +57,16 @@ def hashes(text: bytes, at: np.ndarray, size: np.ndarray | int) -> tuple[np.ndar
     return one, two
 
 
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """One binary cell for each run of ``values`` up to the next of ``ends``."""
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())])
+def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary cell for each run of ``values`` up to the next of ``ends``, its bytes by rank so that they compress."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([planes[a:b].T.tobytes() for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
+
+
+def _unpack(cells: list[bytes], dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(c, np.uint8).reshape(size, -1).T for c in cells if c]
+    return np.concatenate([np.empty((0, size), np.uint8), *parts]).view(dtype).ravel()
 
 
 def _ends(sorted_values: np.ndarray) -> np.ndarray:
@@ -74,29 +82,25 @@ def _deal(docs: np.ndarray, places: np.ndarray, keys: tuple[np.ndarray, np.ndarr
     """
     one, two = keys
     order = np.argsort(one, kind="stable")
-    one, two, docs, places, quiet = one[order], two[order], docs[order], places[order], quiet[order]
-    start = np.ones(len(one), bool)
-    start[1:] = (one[1:] != one[:-1]) | ((two[1:] != two[:-1]) & (not short))
-    marks = np.where(np.append(~start[1:], False), _MANY, 0) | np.where(quiet, _QUIET, 0)
-    copies = ~start & ~quiet
-    sent = [(docs[copies], places[copies], None, docs[copies] % buckets)]
-    bucket = (one % np.uint64(buckets)).astype(np.int64)
-    sent.append((np.where(quiet, 0, docs)[start], np.where(quiet, 0, places)[start], (one[start], two[start], marks[start]), bucket[start]))
-    for doc, place, key, to in sent:
-        if not len(doc):
-            continue
-        order = np.argsort(to, kind="stable")
-        to, ends = to[order], _ends(to[order])
-        columns = [pa.array(to[ends - 1]), _binary(doc[order], ends), _binary(place[order].astype(np.int32), ends)]
-        if key is None:
-            columns += [pa.array([b""] * len(ends), pa.binary())] * 4
-        else:
-            high, low = (key[0] >> np.uint64(32)).astype(np.uint32), key[0].astype(np.uint32)
-            more = key[1].astype(np.uint32)
-            if short:
-                low, more = np.zeros_like(low), np.zeros_like(more)
-            columns += [_binary(c[order], ends) for c in (high, low, more, key[2].astype(np.uint8))]
-        yield pa.RecordBatch.from_arrays(columns, ["bucket", "docs", "places", "high", "low", "more", "marks"])
+    again = one[order][1:] == one[order][:-1]
+    start, many = np.ones(len(one), bool), np.zeros(len(one), bool)
+    start[order[1:]] = ~again
+    many[order[:-1]] = again
+    marks = (many * _MANY | quiet * _QUIET).astype(np.uint8)
+    bucket = (two % np.uint64(buckets)).astype(np.int64)
+    high, low = (one >> np.uint64(32)).astype(np.uint32), one.astype(np.uint32)
+    docs, places = np.where(quiet, 0, docs), np.where(quiet, 0, places).astype(np.int32)
+    for chosen, to, keyed in ((~start & ~quiet, docs % buckets, False), (start, bucket, True)):
+        chosen = np.flatnonzero(chosen)
+        if len(chosen):
+            chosen = chosen[np.argsort(to[chosen], kind="stable")]
+            to = to[chosen]
+            ends = _ends(to)
+            empty = pa.array([b""] * len(ends), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(to[ends - 1]), _pack(docs[chosen], ends), _pack(places[chosen], ends), _pack(high[chosen], ends) if keyed else empty,
+                 _pack(low[chosen], ends) if keyed and not short else empty, _pack(marks[chosen], ends) if keyed else empty],
+                ["bucket", "docs", "places", "high", "low", "marks"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[bytes]]]:
@@ -112,7 +116,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _offsets(cell: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(b"".join(cell.as_py() or []), np.int32).astype(np.int64)
+    return _unpack(cell.as_py() or [], np.int32).astype(np.int64)
 
 
 def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -143,23 +147,21 @@ def _suffixes(choose: Callable, sizes: Callable, buckets: int, short: bool):
 def _sort_bucket(first: int, copy: int):
     """Offsets whose key has another holder: the first holder as ``first``, all others as ``copy``."""
     def run(table: pa.Table) -> pa.Table:
-        def column(name: str, dtype: type, keyed: bool) -> np.ndarray:
-            cells = zip(table.column(name).to_pylist(), table.column("high").to_pylist())
-            return np.frombuffer(b"".join(c for c, high in cells if bool(high) == keyed), dtype)
+        def column(name: str, dtype: type, keyed: bool = True) -> np.ndarray:
+            return _unpack(table.filter(pc.equal(pc.greater(pc.binary_length(table["high"]), 0), keyed))[name].to_pylist(), dtype)
 
-        doc, place, marks = column("docs", np.int64, True), column("places", np.int32, True), column("marks", np.uint8, True)
-        key = column("high", np.uint32, True).astype(np.uint64) << np.uint64(32) | column("low", np.uint32, True)
-        more = column("more", np.uint32, True)
+        doc, place, marks = column("docs", np.int64), column("places", np.int32), column("marks", np.uint8)
+        key, low = column("high", np.uint32).astype(np.uint64) << np.uint64(32), column("low", np.uint32)
+        if len(low):
+            key |= low
         order = np.argsort(key, kind="stable")
         same = key[order][1:] == key[order][:-1]
         tied = np.append(same, False) | np.append(False, same) | (marks[order] & _MANY > 0)
-        order = order[tied]  # few: only these need their holders in order
-        order = order[np.lexsort((place[order], doc[order], marks[order] & _QUIET, more[order], key[order]))]
-        key, more, doc, place, marks = key[order], more[order], doc[order], place[order], marks[order]
-        start = np.ones(len(key), bool)
-        start[1:] = (key[1:] != key[:-1]) | (more[1:] != more[:-1])
-        alone = start & np.append(start[1:], True) & (marks & _MANY == 0)
-        told = ~alone & (marks & _QUIET == 0)
+        order = order[tied[:len(order)]]  # few: only these need their holders in order
+        order = order[np.lexsort((place[order], doc[order], marks[order] & _QUIET, key[order]))]
+        key, doc, place, marks = key[order], doc[order], place[order], marks[order]
+        start = np.append(True, key[1:] != key[:-1])[:len(key)]
+        told = marks & _QUIET == 0
         known_doc, known_place = column("docs", np.int64, False), column("places", np.int32, False)
         doc = np.concatenate([doc[told], known_doc])
         place = np.concatenate([place[told], known_place])
@@ -169,7 +171,7 @@ def _sort_bucket(first: int, copy: int):
         if not len(doc):
             return pa.table({"doc": pa.array([], pa.int64()), "kind": pa.array([], pa.int32()), "places": pa.array([], pa.binary())})
         ends = np.append(np.flatnonzero((doc[1:] != doc[:-1]) | (kind[1:] != kind[:-1])) + 1, len(doc))
-        return pa.table({"doc": doc[ends - 1], "kind": kind[ends - 1], "places": _binary(place, ends)})
+        return pa.table({"doc": doc[ends - 1], "kind": kind[ends - 1], "places": _pack(place, ends)})
     return run
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.scratch import Scratch, small_batches
+from paddock.functions.scratch import Scratch, writing
 
 BLOCK_TOKENS = 1 << 18
 CACHED_PIECES = 800_000  # a worker forgets its pieces beyond this number; results do not depend on it
@@ -190,19 +190,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ordered = ordered.repartitionByRange("doc").sortWithinPartitions("doc", "text")
     ordered = ordered.select(F.monotonically_increasing_id().alias("row"), "doc", "text")
     tokens = ordered.mapInArrow(_tokenize(tokenizer_file, end_id, width), "row bigint, doc bigint, ids binary")
-    with small_batches(spark):
+    with writing(spark):
         tokens.write.option("compression", "zstd").parquet(f"{own.path}/tokens")
     tokens = spark.read.parquet(f"{own.path}/tokens")
     counts = tokens.select("ids").mapInArrow(_count(width, vocabulary), "token bigint, n bigint")
     # At most one row for each id of the vocabulary.
-    with small_batches(spark):
+    with writing(spark):
         ranked = [r.token for r in counts.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").collect()]
     rank = np.zeros(vocabulary, "<u4")
     rank[ranked] = np.arange(len(ranked))
     spark.createDataFrame(list(enumerate(ranked)), "rank int, token int").coalesce(1).write.parquet(f"{folder}/vocabulary")
     blocks = tokens.mapInArrow(
         _pack(rank, width), "first_row bigint, doc_ids array<bigint>, lengths array<bigint>, control binary, data binary")
-    with small_batches(spark):
+    with writing(spark):
         blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
     own.drop("tokens")
 
