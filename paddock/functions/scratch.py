@@ -23,16 +23,23 @@ BROADCAST_ROWS = 200_000
 ARROW_ROWS = 1000
 
 
+# Settings while a table is written.  Its shuffle files go as soon as it stands: nothing reads them again.
+_WHILE_WRITING = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(ARROW_ROWS),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hands rows to Python workers in batches of ``ARROW_ROWS`` in the jobs that start inside."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, ARROW_ROWS)
+def writing(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 class Scratch:
@@ -42,7 +49,7 @@ class Scratch:
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{name}"
-        with small_batches(self.spark):
+        with writing(self.spark):
             df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
