@@ -4,7 +4,9 @@ A document is the set of its distinct k-word shingles.  Documents with equal set
 collapse first.  Every remaining set enters several independent trees: a tree
 sends it down branches picked by minwise tokens, so similar sets meet in the same
 nodes.  A node with few members is compared exhaustively on full sets; a larger
-one branches again by further tokens.  A pair at similarity 0.85 is missed by one
+one branches again by further tokens.  Nodes that stay large, mostly of near copies
+of one text, are compared block by block together with a few members that all blocks
+share.  That usually joins most of a node; what it leaves apart then meets every block.  A pair at similarity 0.85 is missed by one
 tree with probability about 0.03 at most, by all four with about one in a million;
 at 0.8 it is 0.06 and about one in 80,000.
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.components import connected_components
@@ -30,7 +32,9 @@ TREES = 4
 PICKS = 2  # branches a document takes at every node
 LEAF = 64  # nodes of at most so many members are compared, larger ones branch
 DEPTH = 3
-BLOCK = 1000  # members that one comparison holds; more are compared block by block
+BLOCK = 1000  # members that one comparison holds at most, and ...
+BLOCK_SHINGLES = 1 << 22  # ... their shingles, unless one text has more
+PIVOTS = 4  # members of a large node that every block holds
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
@@ -98,7 +102,7 @@ def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place = np.full(len(seen), -1)
     place[shared] = np.arange(len(shared))
     column = place[column]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((n, n), np.int64)
     width = 4096
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
@@ -106,7 +110,7 @@ def similar_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
         a, b = np.searchsorted(column, [start, start + width])
         part = np.zeros((n, min(width, len(shared) - start)), np.float32)
         part[owner[a:b], column[a:b] - start] = 1
-        common += part @ part.T
+        common += (part @ part.T).astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     np.fill_diagonal(linked, True)
     root = np.arange(n)
@@ -129,38 +133,62 @@ def _links(percent: int):
 
 
 def _leaves(distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(leaf, members, doc)``: the nodes in which documents have to be compared, equal nodes once."""
+    """``(leaf, members, blocks, doc)``: the nodes in which documents have to be compared, equal nodes once."""
     roots = F.array(*[F.xxhash64(F.lit(i), F.col("tokens")[i]) for i in range(TREES * PICKS)])
-    nodes = scratch.table(distinct.select("doc", F.explode(roots).alias("node")), "nodes-0")
+    nodes = scratch.table(distinct.select("doc", "n_shingles", F.explode(roots).alias("node")), "nodes-0")
     leaves = []
     for depth in range(DEPTH):
         # Nodes with the same members get the same name, so each set of members is compared once.
         sizes = nodes.groupBy("node").agg(
             F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("doc") % (1 << 40)).alias("total"),
-            F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("mixed"))
+            F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("mixed"), F.sum("n_shingles").alias("weight"))
         sizes = sizes.where("members > 1").withColumn("leaf", F.xxhash64("members", "total", "mixed"))
-        members = scratch.table(nodes.join(sizes.select("node", "leaf", "members"), "node"), f"members-{depth}")
+        blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("weight") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+        members = scratch.table(nodes.join(sizes.select("node", "leaf", "members", blocks), "node"), f"members-{depth}")
         last = depth == DEPTH - 1
-        leaves.append(members.where(F.lit(last) | (F.col("members") <= LEAF)).select("leaf", "members", "doc"))
+        leaves.append(members.where(F.lit(last) | (F.col("members") <= LEAF)).select("leaf", "members", "blocks", "doc"))
         if last:
             break
         picks = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(PICKS)]
         children = F.array(*[F.xxhash64("node", p, F.get("tokens", p)) for p in picks])
-        nodes = members.where(F.col("members") > LEAF).select("doc", "node").join(distinct.select("doc", "tokens"), "doc")
-        nodes = scratch.table(nodes.select("doc", F.explode(children).alias("node")).distinct(), f"nodes-{depth + 1}")
+        nodes = members.where(F.col("members") > LEAF).select("doc", "node").join(distinct.select("doc", "n_shingles", "tokens"), "doc")
+        nodes = scratch.table(nodes.select("doc", "n_shingles", F.explode(children).alias("node")).distinct(), f"nodes-{depth + 1}")
     out = leaves[0]
     for more in leaves[1:]:
         out = out.union(more)
     return out.distinct()
 
 
+def _block(doc: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(doc, F.lit(3)), blocks).cast("int")
+
+
 def _in_blocks(leaves: DataFrame) -> DataFrame:
-    """Splits leaves of more than ``BLOCK`` members: each pair of half-size blocks meets in one comparison."""
-    blocks = F.ceil(F.col("members") * 2 / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc", F.lit(3)), blocks).cast("int")
-    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda i: i != own)
-    pairs = F.transform(others, lambda i: F.xxhash64("leaf", F.least(i, own), F.greatest(i, own)))
-    return leaves.select("doc", F.explode(F.when(F.col("members") <= BLOCK, F.array("leaf")).otherwise(pairs)).alias("leaf"))
+    """``(leaf, doc)`` with large leaves cut into blocks, which share the leaf's pivots."""
+    own = F.when(F.col("blocks") == 1, F.col("leaf")).otherwise(F.xxhash64("leaf", _block("doc", F.col("blocks"))))
+    lowest = [F.min(F.struct(F.xxhash64("doc", F.lit(10 + i)), "doc")).doc for i in range(PIVOTS)]
+    pivots = leaves.where("blocks > 1").groupBy("leaf", "blocks").agg(F.array_distinct(F.array(*lowest)).alias("docs"))
+    pivots = pivots.select("leaf", "docs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pivots = pivots.select(F.xxhash64("leaf", "block").alias("leaf"), F.explode("docs").alias("doc"))
+    return leaves.select(own.alias("leaf"), "doc").union(pivots).distinct()
+
+
+def _across_blocks(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """``(leaf, doc)`` for the pairs of large leaves that may still lack a link.
+
+    Members of the component that most of a leaf belongs to need no more links among
+    themselves.  All others visit every block, at most ``BLOCK`` of them at once.
+    """
+    found = leaves.join(components.withColumnRenamed("vertex", "doc"), "doc", "left")
+    found = found.withColumn("component", F.coalesce("component", "doc"))
+    sizes = found.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"))
+    most = sizes.groupBy("leaf").agg(F.max(F.struct("n", "component")).component.alias("most"), F.sum("n").alias("all"), F.max("n").alias("n"))
+    visits = F.ceil((F.col("all") - F.col("n")) / BLOCK).cast("int")
+    found = found.join(most.where("all > n").select("leaf", "most", visits.alias("visits")), "leaf")
+    visit = F.pmod(F.xxhash64("doc", F.lit(4)), F.col("visits")).cast("int")
+    hosts = found.select("leaf", _block("doc", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"), "doc")
+    guests = found.where("component <> most").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), visit.alias("visit"), "doc")
+    return hosts.union(guests).select(F.xxhash64("leaf", "block", "visit").alias("leaf"), "doc").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
@@ -179,14 +207,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         docs.mapInArrow(_signatures(k), "doc bigint, n_shingles bigint, high bigint, low bigint, tokens array<bigint>"),
         "signatures")
     distinct = scratch.table(
-        signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc").alias("doc"), F.first("tokens").alias("tokens")),
+        signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens")),
         "distinct")
-    leaves = scratch.table(_in_blocks(_leaves(distinct, scratch)), "leaves")
+    leaves = scratch.table(_leaves(distinct, scratch), "leaves")
     wanted = scratch.table(leaves.select("doc").distinct(), "wanted")
     texts = docs.join(broadcast_if_small(wanted), "doc", "left_semi")
     sets = scratch.table(texts.mapInArrow(_sets(k), "doc bigint, shingles binary"), "sets")
-    links = sets.join(broadcast_if_small(leaves), "doc").groupBy("leaf").applyInArrow(_links(percent), "a bigint, b bigint")
+
+    def compared(groups: DataFrame, name: str) -> DataFrame:
+        groups = broadcast_if_small(scratch.table(groups, f"{name}-groups"))
+        return scratch.table(sets.join(groups, "doc").groupBy("leaf").applyInArrow(_links(percent), "a bigint, b bigint"), name)
+
+    links = compared(_in_blocks(leaves), "links")
     components = connected_components(links, scratch)
+    large = leaves.where("blocks > 1")
+    if not large.isEmpty():
+        more = compared(_across_blocks(large, components), "more-links")
+        components = connected_components(components.select(F.col("vertex").alias("a"), F.col("component").alias("b")).union(more), scratch, "all")
     groups = distinct.select("high", "low", "doc").join(components.withColumnRenamed("vertex", "doc"), "doc", "left")
     groups = groups.select("high", "low", F.coalesce("component", "doc").alias("component"))
     out = signed.select("doc", "n_shingles", "high", "low").join(groups, ["high", "low"], "left")

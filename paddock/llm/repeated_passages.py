@@ -36,9 +36,10 @@ PIECE = 4 << 20  # bytes of text that a task looks at together
 SLICE = 1 << 20  # suffixes hashed together
 BUCKET_BYTES = 8 << 20  # text per bucket
 
-SAMPLED, FIRST, COPY, TIED = range(4)  # what a recorded offset is
+SAMPLED, FIRST, COPY, TIED = range(4)  # what a recorded offset is, see _KINDS
 _DEALT = "bucket bigint, docs binary, places binary, high binary, low binary, marks binary"
-_FOUND = "doc bigint, kind int, places binary"
+_FOUND = "home bigint, kind int, docs binary, places binary"
+_KINDS = ("sampled", "first", "copy", "tied")
 _MANY, _QUIET = 1, 2
 
 
@@ -116,7 +117,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _offsets(cell: pa.Scalar) -> np.ndarray:
-    return _unpack(cell.as_py() or [], np.int32).astype(np.int64)
+    return _unpack([cell.as_py()], np.int32).astype(np.int64)
 
 
 def covered(n: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def _suffixes(choose: Callable, sizes: Callable, buckets: int, short: bool):
     return run
 
 
-def _sort_bucket(first: int, copy: int):
+def _sort_bucket(first: int, copy: int, buckets: int):
     """Offsets whose key has another holder: the first holder as ``first``, all others as ``copy``."""
     def run(table: pa.Table) -> pa.Table:
         def column(name: str, dtype: type, keyed: bool = True) -> np.ndarray:
@@ -166,20 +167,32 @@ def _sort_bucket(first: int, copy: int):
         doc = np.concatenate([doc[told], known_doc])
         place = np.concatenate([place[told], known_place])
         kind = np.concatenate([np.where(start[told], first, copy), np.full(len(known_doc), copy)]).astype(np.int32)
-        order = np.lexsort((kind, doc))
-        doc, place, kind = doc[order], place[order], kind[order]
-        if not len(doc):
-            return pa.table({"doc": pa.array([], pa.int64()), "kind": pa.array([], pa.int32()), "places": pa.array([], pa.binary())})
-        ends = np.append(np.flatnonzero((doc[1:] != doc[:-1]) | (kind[1:] != kind[:-1])) + 1, len(doc))
-        return pa.table({"doc": doc[ends - 1], "kind": kind[ends - 1], "places": _pack(place, ends)})
+        home = doc % buckets
+        order = np.lexsort((kind, home))
+        home, kind = home[order], kind[order]
+        ends = _ends(home * len(_KINDS) + kind) if len(home) else np.empty(0, np.int64)
+        return pa.table([pa.array(home[ends - 1]), pa.array(kind[ends - 1]), _pack(doc[order], ends), _pack(place[order], ends)],
+                        ["home", "kind", "docs", "places"])
     return run
 
 
-def _with_offsets(docs: DataFrame, found: DataFrame, kinds: dict[str, int], how: str = "inner") -> DataFrame:
-    """Texts with their recorded offsets, a list of packed arrays for each kind."""
-    lists = found.groupBy("doc").agg(*[F.collect_list(F.when(F.col("kind") == kind, F.col("places"))).alias(name)
-                                       for name, kind in kinds.items()])
-    return docs.join(lists, "doc", how)
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a home bucket, with its packed offsets of every kind."""
+    doc, place = _unpack(table["docs"].to_pylist(), np.int64), _unpack(table["places"].to_pylist(), np.int32)
+    kind = np.repeat(table["kind"].to_numpy(), [len(c) // 8 for c in table["docs"].to_pylist()])
+    names = np.unique(doc)
+    columns = [pa.array(names)]
+    for k in range(len(_KINDS)):
+        chosen = np.flatnonzero(kind == k)
+        chosen = chosen[np.lexsort((place[chosen], doc[chosen]))]
+        columns.append(_pack(place[chosen], np.searchsorted(doc[chosen], names, "right")))
+    return pa.table(columns, ["doc", *_KINDS])
+
+
+def _with_offsets(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Texts with their recorded offsets."""
+    offsets = found.groupBy("home").applyInArrow(_by_document, "doc bigint, " + ", ".join(f"{kind} binary" for kind in _KINDS))
+    return docs.join(offsets, "doc", how)
 
 
 def _cut(length: int):
@@ -237,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return places, np.zeros(len(places), bool)
 
     def ranked(piece: pa.RecordBatch, i: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-        places = np.sort(_offsets(piece.column("sampled")[i]))
+        places = _offsets(piece.column("sampled")[i])
         places = places[places <= n - length]
         return places, np.zeros(len(places), bool)
 
@@ -249,11 +262,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def recurring(texts: DataFrame, choose: Callable, sizes: Callable, first: int, copy: int, short: bool = False) -> DataFrame:
         dealt = texts.mapInArrow(_suffixes(choose, sizes, buckets, short), _DEALT)
-        return scratch.table(dealt.groupBy("bucket").applyInArrow(_sort_bucket(first, copy), _FOUND), f"found-{copy}")
+        return scratch.table(dealt.groupBy("bucket").applyInArrow(_sort_bucket(first, copy, buckets), _FOUND), f"found-{copy}")
 
     sampled = recurring(docs, sample, lambda n, at: window, SAMPLED, SAMPLED, short=True)
-    long = recurring(_with_offsets(docs, sampled, {"sampled": SAMPLED}), ranked, lambda n, at: np.minimum(tail, n - at), FIRST, COPY)
-    known = _with_offsets(docs, sampled.union(long), {"sampled": SAMPLED, "first": FIRST, "copy": COPY})
+    long = recurring(_with_offsets(docs, sampled), ranked, lambda n, at: np.minimum(tail, n - at), FIRST, COPY)
+    known = _with_offsets(docs, sampled.union(long))
     tied = recurring(known, unsettled, lambda n, at: length, TIED, TIED)
-    final = _with_offsets(docs, long.union(tied), {"first": FIRST, "copy": COPY, "tied": TIED}, "left")
+    final = _with_offsets(docs, long.union(tied), "left")
     return final.mapInArrow(_cut(length), "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, length: bigint>>, kept binary")

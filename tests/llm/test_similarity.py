@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.functions.components import connected_components
+from paddock.llm import near_duplicates
 from paddock.llm.decontamination import find_leaks
 from paddock.llm.fingerprints import GRAM, WINDOW, as_text, kept_positions, likeness, winnow
 from paddock.llm.line_dedup import drop_repeated_lines
@@ -37,13 +38,16 @@ def expected_groups(rows):
     return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize(("block", "shingles"), [(1000, 1 << 22), (6, 1 << 22), (1000, 900)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
     rng = random.Random(5)
     rows = [(900, None), (901, ""), (902, " \n\t"), (903, "One Two"), (904, "one two"), (905, "One two three"), (906, "É é")]
     for i in range(60):
         words = rng.choices(WORDS, k=rng.choice([6, 30, 120, 400]))
         rows.append((i * 10, " ".join(words)))
-        for copy in range(rng.choice([0, 1, 4])):
+        for copy in range(rng.choice([0, 1, 4, 9])):
             for _ in range(rng.choice([0, 1, 3])):
                 words[rng.randrange(len(words))] = rng.choice(WORDS)
             rows.append((i * 10 + copy + 1, " ".join(words).upper() if copy == 1 else " ".join(words)))
