@@ -133,10 +133,10 @@ def score_auc(df: DataFrame, by: Sequence[str], score: str = "score", label: str
     # cum_neg is inclusive: negatives at or below this score.
     below = F.col("cum_neg") - F.col("neg")
     part = cum.groupBy(*keys).agg(
-        F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_num"),
+        F.sum(F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))).alias("_num"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P").cast("double") * F.col("N")))
     return part.select(*by, auc.alias("auc_score"))
 
 

@@ -15,7 +15,8 @@ run side by side.  The later de-duplication reuses that partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,20 +118,6 @@ def pre_race_features(history: DataFrame) -> DataFrame:
     return history.select(*cols).distinct()
 
 
-def rebuild_changed_seasons(results: DataFrame, constructors: DataFrame, circuits: DataFrame,
-                            drivers: DataFrame, changed: DataFrame, target: str) -> DataFrame:
-    """Rebuilds history only for the (Series, Season) pairs in ``changed``.
-
-    Flags never cross a season, so a season's history depends only on that
-    season's results (plus the dimensions).  The results scan is semi-joined to
-    the changed seasons, and only those partitions of the target are rewritten.
-    """
-    keys = changed.select("Series", "Season").distinct()
-    subset = results.join(keys, ["Series", "Season"], "left_semi")
-    fresh = results_history(subset, constructors, circuits, drivers)
-    return overwrite_partitions(fresh, target, ["Series", "Season"])
-
-
 def _history_inputs(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "results"),
@@ -166,43 +153,49 @@ def season_digests(results: DataFrame) -> DataFrame:
     return results.groupBy("Series", "Season").agg(*digest_aggregates(results.columns))
 
 
-def refresh_results_history_job(spark: SparkSession, data_dir: str,
-                                changed: Iterable[tuple[int, int]] | None = None) -> DataFrame:
-    """Incremental rebuild of the history table, touching only changed seasons.
+def rewrite_changed_seasons(rows: DataFrame, target: str, digests: Callable[[DataFrame], DataFrame],
+                            build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Brings ``target`` up to ``build(rows)`` by writing only seasons whose digest has changed since the last run.
 
-    The seasons to rebuild are ``changed`` when given; otherwise those whose
-    results digest differs from the digest stored at the last build (a small
-    per-season aggregate, compared by a join).  The first run builds everything.
-    A season that disappeared from results forces a full rebuild, since a
-    partition overwrite cannot drop it.
+    A season must depend on its own rows alone.  The first run writes everything, and so does one in
+    which a season has disappeared, as a partition overwrite cannot drop it.  Digests are stored
+    last, so a run that breaks off is made up for by the next one.
     """
-    results, constructors, circuits, drivers = _history_inputs(spark, data_dir)
-    target = table_location(spark, "results_history_incremental")
+    spark, keys = rows.sparkSession, ["Series", "Season"]
     digest_path = target + "_digests"
-    current = season_digests(results)
-    stored = spark.read.parquet(digest_path) if path_exists(spark, digest_path) and path_exists(spark, target) else None
-    if stored is None:
-        written = replace_table(results_history(results, constructors, circuits, drivers), target,
-                                partition_by=["Series", "Season"])
-        replace_table(current, digest_path)
-        return written.select(*HISTORY_COLUMNS)
-    if changed is not None:
-        changed_df = spark.createDataFrame([tuple(map(int, c)) for c in changed], "Series bigint, Season bigint")
-    else:
-        cmp = current.alias("c").join(stored.alias("s"), ["Series", "Season"], "full_outer")
-        if cmp.where(F.col("c.rows").isNull()).limit(1).count() > 0:
-            written = replace_table(results_history(results, constructors, circuits, drivers), target,
-                                    partition_by=["Series", "Season"])
-            replace_table(current, digest_path)
-            return written.select(*HISTORY_COLUMNS)
-        changed_df = cmp.where(
-            F.col("s.rows").isNull() | (F.col("c.rows") != F.col("s.rows"))
-            | ~F.col("c.hash_sum").eqNullSafe(F.col("s.hash_sum"))
-        ).select("Series", "Season")
-    if changed_df.limit(1).count() > 0:
-        rebuild_changed_seasons(results, constructors, circuits, drivers, changed_df, target)
-        replace_table(current, digest_path)
-    return spark.read.parquet(target).select(*HISTORY_COLUMNS)
+    current = digests(rows)
+    if path_exists(spark, f"{digest_path}/_SUCCESS"):
+        now, then = (d.select(*keys, F.struct("rows", "hash_sum").alias(name)) for d, name in ((current, "now"), (spark.read.parquet(digest_path), "then")))
+        compared = now.join(then, keys, "full_outer").where(~F.col("now").eqNullSafe(F.col("then"))).persist()
+        try:
+            if compared.where("now is null").isEmpty():
+                if not compared.isEmpty():
+                    overwrite_partitions(build(rows.join(compared.select(*keys), keys, "left_semi")), target, keys)
+                    replace_table(current, digest_path)
+                return spark.read.schema(build(rows).schema).parquet(target)
+        finally:
+            compared.unpersist()
+    written = replace_table(build(rows), target, partition_by=keys)
+    replace_table(current, digest_path)
+    return written
+
+
+def update_history(results: DataFrame, constructors: DataFrame, circuits: DataFrame, drivers: DataFrame, target: str) -> DataFrame:
+    """History features at ``target``, rebuilt for seasons whose results or whose teams, circuits or drivers have changed."""
+    def attributes(rows: DataFrame) -> DataFrame:
+        teams, places, people = team_ids(constructors), circuit_countries(circuits), driver_names(drivers)
+        used = rows.join(teams, F.col("ConstructorName") == F.col("_team_name"), "left")
+        used = used.join(places, F.col("CircuitID") == F.col("_circuit_id"), "left")
+        return season_digests(used.join(people, F.col("DriverID") == F.col("_driver_id"), "left"))
+
+    return rewrite_changed_seasons(results, target, attributes, lambda rows: results_history(rows, constructors, circuits, drivers))
+
+
+def refresh_results_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental rebuild of the history table, touching only seasons that changed."""
+    scope = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    written = update_history(*_history_inputs(spark, data_dir), table_location(spark, f"results_history_incremental/{scope}"))
+    return written.select(*HISTORY_COLUMNS)
 
 
 # Independent statement of the flags for checking: aggregated self-join counts.

@@ -35,12 +35,16 @@ SPOT_ROUND = 12
 KEYS = ["Series", "Season", "Round", "DriverID"]
 
 
-def _scope(data_dir: str) -> str:
+def scope(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def runs_path(spark: SparkSession, data_dir: str) -> str:
+    return table_location(spark, f"runs/{scope(data_dir)}/records")
+
+
 def bundle_path(spark: SparkSession, data_dir: str, name: str = "winner") -> str:
-    return table_location(spark, f"models/{_scope(data_dir)}/{name}")
+    return table_location(spark, f"models/{scope(data_dir)}/{name}")
 
 
 # --- bundles ---------------------------------------------------------------------------------
@@ -78,7 +82,7 @@ def split_metrics(scored: DataFrame) -> DataFrame:
                                       "precision", "recall")
 
 
-def _prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     training = datasets.training_frame(spark, data_dir)
     split = datasets.development_split(training)
     folds = split.where(F.col("base") == "train").withColumn("fold", ((F.col("class_rank") - 1) % datasets.FOLDS).cast("int"))
@@ -90,7 +94,7 @@ def train_winner_model(spark: SparkSession, data_dir: str, grid: dict = QUICK_GR
                        bundle: str = "winner") -> tuple[DataFrame, PipelineModel, list, int]:
     """Tunes on three stratified folds by class-1 F1, refits the best, reports and saves the bundle."""
     t0 = time.time()
-    split = _prepared_split(spark, data_dir).persist()
+    split = prepared_split(spark, data_dir).persist()
     candidates = grid_candidates(grid)
     model, scores, best = tune_forest(split.where(F.col("base") == "train"), candidates, parallelism=parallelism)
     scored = win_probability(model, split)
@@ -120,7 +124,7 @@ def train_winner_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per grid candidate with its mean three-fold class-1 F1; best = 1 for exactly one."""
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     candidates = grid_candidates(QUICK_GRID)
     _, scores, best = tune_forest(split.where(F.col("base") == "train"), candidates)
     rows = [(p.min_leaf, p.trees, p.impurity, p.max_depth, p.max_features, float(s), 1 if i == best else 0)
@@ -131,7 +135,7 @@ def tune_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """Fits the forest on the stratified 'train' rows; scores every 'test' row."""
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     model = fit_forest(split.where(F.col("base") == "train"), params)
     test = win_probability(model, split.where(F.col("base") == "test"))
     return test.select(*KEYS, F.col("probability_win").alias("probability"), F.col("predicted").alias("prediction"))
@@ -139,7 +143,7 @@ def fit_forest_job(spark: SparkSession, data_dir: str, params: ForestParams = Fo
 
 def predict_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, feats = ensure_bundle(spark, data_dir)
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     scored = score_with_bundle(model, feats, split, KEYS + ["base"])
     return scored.select(*KEYS, F.initcap("base").alias("base"), F.col("predicted").alias("prediction"))
 
@@ -153,7 +157,11 @@ def predict_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_race_winners(model: PipelineModel, features: list[str], training: DataFrame,
                          season: int = SCORING_SEASON, from_round: int = SCORING_FROM_ROUND) -> DataFrame:
-    rows = training.where((F.col("Season") == season) & (F.col("Round") >= from_round))
+    return score_races(model, features, training.where((F.col("Season") == season) & (F.col("Round") >= from_round)))
+
+
+def score_races(model: PipelineModel, features: list[str], rows: DataFrame) -> DataFrame:
+    """Every entrant with its probability of winning and one predicted winner for each race."""
     scored = score_with_bundle(model, features, rows, KEYS + ["CircuitID", "country"])
     picked = pick_winner(scored.withColumnRenamed("probability_win", "prob_victory"), "prob_victory")
     return picked.select("Series", "Season", "Round", "CircuitID", "country", "DriverID", "predicted_winner", "prob_victory")
@@ -168,7 +176,7 @@ def spot_check_race_job(spark: SparkSession, data_dir: str, series: int | None =
                         season: int = SPOT_SEASON, rnd: int = SPOT_ROUND) -> DataFrame:
     """Train / Test as usual and one held-out race as 'Oot'; writes the race's confusion counts and ROC points."""
     model, feats = ensure_bundle(spark, data_dir)
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     if series is None:
         series = split.agg(F.min("Series")).first()[0]
     race = split.where((F.col("Series") == series) & (F.col("Season") == season) & (F.col("Round") == rnd)) \
@@ -179,7 +187,7 @@ def spot_check_race_job(spark: SparkSession, data_dir: str, series: int | None =
     oot = scored.where(F.col("base") == "oot").select(
         F.lit("Oot").alias("base"), F.col("win").alias("label"), F.col("predicted").alias("prediction"),
         F.col("probability_win").alias("score"))
-    side = table_location(spark, f"models/{_scope(data_dir)}/spot_check")
+    side = table_location(spark, f"models/{scope(data_dir)}/spot_check")
     replace_table(evaluation.confusion_matrix(oot, ["base"]), f"{side}/confusion")
     replace_table(evaluation.roc_points(oot, ["base"]), f"{side}/roc_points")
     return report
@@ -187,7 +195,7 @@ def spot_check_race_job(spark: SparkSession, data_dir: str, series: int | None =
 
 def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, saves a bundle, reloads it and scores every training row with both models."""
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     model = fit_forest(split.where(F.col("base") == "train"), ForestParams(trees=30, max_depth=18))
     metrics = split_metrics(win_probability(model, split))
     path = bundle_path(spark, data_dir, "roundtrip")
@@ -240,14 +248,14 @@ def train_winner_model_tracked_job(spark: SparkSession, data_dir: str) -> DataFr
     """Trains with the registered grid and appends the run's parameters, metrics and input profile."""
     started = dt.datetime.now(dt.timezone.utc)
     metrics, model, scores, best = train_winner_model(spark, data_dir, bundle="winner_tracked")
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     train = split.where(F.col("base") == "train")
     values = training_run_metrics(win_probability(model, train))
     profile = datasets.profile_dataset(train.select(*datasets.TRAINING_COLUMNS)).first()
     best_params = grid_candidates(QUICK_GRID)[best]
     params = {**{f"classifier__{k}": v for k, v in best_params.__dict__.items()}, "grid": QUICK_GRID,
               "input_rows": profile.rows, "input_cells": profile.cells, "input_digest": profile.digest}
-    target = table_location(spark, f"runs/{_scope(data_dir)}/records")
+    target = runs_path(spark, data_dir)
     rid = record_run(spark, target, params, values, started, dt.datetime.now(dt.timezone.utc))
     return spark.read.parquet(target).where((F.col("run_id") == rid) & (F.col("kind") == "metric")) \
         .select("run_id", "name", F.col("value").cast("double").alias("value"))
@@ -256,11 +264,11 @@ def train_winner_model_tracked_job(spark: SparkSession, data_dir: str) -> DataFr
 def record_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits one forest, records its parameters and metrics, and returns every recorded run."""
     started = dt.datetime.now(dt.timezone.utc)
-    split = _prepared_split(spark, data_dir)
+    split = prepared_split(spark, data_dir)
     params = ForestParams(trees=30, max_depth=18)
     model = fit_forest(split.where(F.col("base") == "train"), params)
     values = training_run_metrics(win_probability(model, split.where(F.col("base") == "train")))
-    target = table_location(spark, f"runs/{_scope(data_dir)}/records")
+    target = runs_path(spark, data_dir)
     record_run(spark, target, {f"classifier__{k}": v for k, v in params.__dict__.items()}, values, started,
                dt.datetime.now(dt.timezone.utc))
     return spark.read.parquet(target)

@@ -77,34 +77,39 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def fit_preprocessing(train: DataFrame) -> PipelineModel:
-    """Fits scaling statistics and vocabularies on ``train``; returns the fitted feature pipeline."""
-    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
-                      *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES]).first()
+def fit_preprocessing(train: DataFrame, numbers: list[str] = NUMERIC_FEATURES, texts: list[str] = CATEGORICAL_FEATURES,
+                      absent: float | None = None) -> PipelineModel:
+    """Fits scaling statistics and vocabularies on ``train``; returns the fitted feature pipeline.
+
+    ``absent`` is the scaled value of a missing number, 0 being the mean; without it, missing numbers stay missing.
+    """
+    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in numbers],
+                      *[F.stddev_pop(c).alias(f"s_{c}") for c in numbers]).first()
     parts = ["*"]
-    for c in NUMERIC_FEATURES:
+    for c in numbers:
         m = stats[f"m_{c}"] or 0.0
         s = stats[f"s_{c}"] or 0.0
         s = s if s > 0 else 1.0
-        parts.append(f"(CAST({_q(c)} AS DOUBLE) - ({m!r})) / ({s!r}) AS {_q('z_' + c)}")
-    for c in CATEGORICAL_FEATURES:
+        scaled = f"(CAST({_q(c)} AS DOUBLE) - ({m!r})) / ({s!r})"
+        parts.append(f"{scaled if absent is None else f'coalesce({scaled}, {absent!r})'} AS {_q('z_' + c)}")
+    for c in texts:
         parts.append(f"coalesce(CAST({_q(c)} AS STRING), '{NULL_TOKEN}') AS {_q('t_' + c)}")
     prep = SQLTransformer(statement=f"SELECT {', '.join(parts)} FROM __THIS__")
     prepared = prep.transform(train)
-    indexer = StringIndexer(inputCols=[f"t_{c}" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"i_{c}" for c in CATEGORICAL_FEATURES],
+    indexer = StringIndexer(inputCols=[f"t_{c}" for c in texts],
+                            outputCols=[f"i_{c}" for c in texts],
                             stringOrderType="alphabetAsc", handleInvalid="keep").fit(prepared)
     sizes = [len(labels) for labels in indexer.labelsArray]
-    kept_cats = [c for c, n in zip(CATEGORICAL_FEATURES, sizes) if n > 1]
+    kept_cats = [c for c, n in zip(texts, sizes) if n > 1]
     encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in kept_cats], outputCols=[f"o_{c}" for c in kept_cats],
                             dropLast=True, handleInvalid="keep")
     indexed = indexer.transform(prepared)
     encoder_model = encoder.fit(indexed)
-    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in NUMERIC_FEATURES] + [f"o_{c}" for c in kept_cats],
+    assembler = VectorAssembler(inputCols=[f"z_{c}" for c in numbers] + [f"o_{c}" for c in kept_cats],
                                 outputCol="_raw_features", handleInvalid="keep")
     # A block has a slot for each sorted category and a last one for values unseen in training; both ends go.
-    keep = list(range(len(NUMERIC_FEATURES)))
-    offset = len(NUMERIC_FEATURES)
+    keep = list(range(len(numbers)))
+    offset = len(numbers)
     for slots in encoder_model.categorySizes:
         keep.extend(range(offset + 1, offset + slots - 1))
         offset += slots
@@ -138,7 +143,7 @@ def model_input(prepared: DataFrame, columns: list[str]) -> DataFrame:
     return prepared.repartition(n, "_order").sortWithinPartitions("_order").select(*columns).persist()
 
 
-def _with_order(df: DataFrame) -> DataFrame:
+def with_order(df: DataFrame) -> DataFrame:
     cols = [c for c in df.columns if c != "_order"]
     return df.withColumn("_order", F.xxhash64(F.struct(*[F.col(c) for c in cols])))
 
@@ -146,7 +151,7 @@ def _with_order(df: DataFrame) -> DataFrame:
 def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "win") -> PipelineModel:
     """Preprocessing and a bootstrapped, unweighted forest fitted as one model."""
     prep = fit_preprocessing(train)
-    prepared = prep.transform(_with_order(train)).select("_order", "features", F.col(label).cast("double").alias(label))
+    prepared = prep.transform(with_order(train)).select("_order", "features", F.col(label).cast("double").alias(label))
     features = model_input(prepared, ["features", label])
     try:
         model = forest(params, label).fit(features)
@@ -175,7 +180,7 @@ def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: st
         # Fits of small training sets are latency-bound; run as many as there are cores.
         parallelism = max(1, min(len(grid) * 3, spark.sparkContext.defaultParallelism))
     prep = fit_preprocessing(train_with_folds)
-    prepared = prep.transform(_with_order(train_with_folds)).select(
+    prepared = prep.transform(with_order(train_with_folds)).select(
         "_order", "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col))
     data = model_input(prepared, ["features", label, fold_col])
     try:

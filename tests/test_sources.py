@@ -1,3 +1,6 @@
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import refresh
@@ -95,16 +98,43 @@ def test_offset_walk(spark):
     assert got == [(1, 0), (1, 30), (2, 0)]
 
 
-def test_incremental_history_equals_full_build(spark, sf001):
+@pytest.fixture
+def changing(spark, sf0001, tmp_path):
+    """A folder with the race tables, and a function that replaces one of them."""
+    folder = tmp_path / "tables"
+    shutil.copytree(sf0001, folder)
+
+    def change(name, edit):
+        rows = edit(read_table(spark, sf0001, name))
+        path = folder / f"{name}.parquet"
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+        rows.write.parquet(str(path))
+
+    return str(folder), change
+
+
+def test_rebuilt_history_follows_every_source(spark, changing):
     from paddock.operators import form
-    full = form.results_history_frame(spark, sf001)
-    first = form.refresh_results_history_job(spark, sf001)
-    assert spark_rows(first) == spark_rows(full)
-    seasons = [(r.Series, r.Season) for r in full.select("Series", "Season").distinct().limit(3).collect()]
-    again = form.refresh_results_history_job(spark, sf001, changed=seasons)
-    assert spark_rows(again) == spark_rows(full)
-    unchanged = form.refresh_results_history_job(spark, sf001)
-    assert spark_rows(unchanged) == spark_rows(full)
+    folder, change = changing
+    equal = lambda: spark_rows(form.refresh_results_history_job(spark, folder)) == spark_rows(form.results_history_frame(spark, folder))
+    assert equal() and equal()
+    change("drivers", lambda d: d.withColumn("GivenName", F.concat("GivenName", F.lit(" II"))))
+    assert equal()
+    change("results", lambda r: r.where("Season <> 2010").withColumn("Grid", F.when(F.col("Season") == 2015, F.col("Grid") + 1).otherwise(F.col("Grid"))))
+    assert equal()
+
+
+def test_late_corrections_follow_the_stored_results(spark, changing):
+    folder, change = changing
+    cols = ["Series", "Season", "Round", "DriverID", "Position", "Points", "Status"]
+
+    def want():
+        return spark_rows(refresh.corrected_results(
+            read_table(spark, folder, "results"), refresh.incoming_results(read_table(spark, folder, "payloads"))).select(*cols))
+
+    assert spark_rows(refresh.apply_late_corrections_job(spark, folder)) == want()
+    change("results", lambda r: r.unionByName(r.where("Season = 2015").withColumn("Season", F.lit(1999).cast("bigint"))))
+    assert spark_rows(refresh.apply_late_corrections_job(spark, folder)) == want()
 
 
 def test_late_corrections_replace_whole_races(spark, sf001):
