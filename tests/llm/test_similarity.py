@@ -170,3 +170,21 @@ def test_values_that_do_not_match_up_are_no_leak(spark):
     items = spark.createDataFrame([(1, item)], "item_id int, text string")
     assert find_leaks(frame(item.replace("Ann", "Zoe")), items).count() == 1
     assert find_leaks(frame(other), items).count() == 0
+
+
+ANNA = "Anna has 12 red marbles in a small box. Anna gives 5 of them to her best friend. Anna then wants to know how many are left."
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("Try this. " + ANNA.replace("Anna", "Boris").replace("12", "31").replace("5", "8"), {(1, "reworded")}),
+    ("Quiz: what is the tallest living animal? Answer below.", {(2, "verbatim")}),
+    ("Quiz: what is the tallest building in town?", set()),
+    ("Codes: 12 7 Lima Oslo 44 90 Rome 3 15 done", {(3, "verbatim")}),
+    ("Codes: 12 7 Lima Oslo 44 90 Rome 3 16 done", set()),
+    ("Boris has 31 red marbles and a bicycle. Boris likes his bicycle more than his marbles, which he gives away.", set()),
+    ("", set()), (None, set())])
+def test_renamed_and_short_questions_are_found(spark, text, found):
+    items = [(1, ANNA), (2, "What is the tallest living animal?"), (3, "12 7 Lima Oslo 44 90 Rome 3 15"), (4, "yes"), (5, None)]
+    docs = spark.createDataFrame([(1, text), (2, "Nothing to see here.")], "doc_id int, text string")
+    got = find_leaks(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.item_id, r.kind) for r in got.collect()} == found and find_leaks(docs.limit(0), docs.toDF("item_id", "text")).collect() == []
