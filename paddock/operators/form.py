@@ -180,15 +180,21 @@ def rewrite_changed_seasons(rows: DataFrame, target: str, digests: Callable[[Dat
     return written
 
 
-def update_history(results: DataFrame, constructors: DataFrame, circuits: DataFrame, drivers: DataFrame, target: str) -> DataFrame:
-    """History features at ``target``, rebuilt for seasons whose results or whose teams, circuits or drivers have changed."""
-    def attributes(rows: DataFrame) -> DataFrame:
+def attribute_digests(constructors: DataFrame, circuits: DataFrame, drivers: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Season digests of results together with what teams, circuits and drivers add to them."""
+    def digests(rows: DataFrame) -> DataFrame:
         teams, places, people = team_ids(constructors), circuit_countries(circuits), driver_names(drivers)
         used = rows.join(teams, F.col("ConstructorName") == F.col("_team_name"), "left")
         used = used.join(places, F.col("CircuitID") == F.col("_circuit_id"), "left")
         return season_digests(used.join(people, F.col("DriverID") == F.col("_driver_id"), "left"))
 
-    return rewrite_changed_seasons(results, target, attributes, lambda rows: results_history(rows, constructors, circuits, drivers))
+    return digests
+
+
+def update_history(results: DataFrame, constructors: DataFrame, circuits: DataFrame, drivers: DataFrame, target: str) -> DataFrame:
+    """History features at ``target``, rebuilt for seasons whose results or whose teams, circuits or drivers have changed."""
+    return rewrite_changed_seasons(results, target, attribute_digests(constructors, circuits, drivers),
+                                   lambda rows: results_history(rows, constructors, circuits, drivers))
 
 
 def refresh_results_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
