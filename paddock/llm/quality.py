@@ -1,13 +1,13 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model over characters,
-trained on every trusted document.  Characters fold into 128 symbols, so there are
-at most 2**21 trigrams however large the corpus: counts leave each task already
-summed, and the joins that turn counts into probabilities and probabilities into
-document perplexities stay small on the model's side.
-
-A document is rejected when its perplexity lies above a high quantile of trusted
-documents of its language and length class.
+The model is an interpolated modified Kneser-Ney trigram model over characters of any
+script, trained on trusted documents.  It grows with the text: every trigram of the corpus has
+its row.  Counts leave each task already summed, and joins turn them first into
+probabilities and then into the perplexity of each document.
+
+A document is rejected when its perplexity exceeds what is usual in its language by a larger
+factor than nearly all trusted documents of about its length do.  A fifth of these is not
+trained on, so that the thresholds allow for good text that the model has never seen.
 """
 
 from __future__ import annotations
@@ -19,52 +19,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.scratch import Scratch, broadcast_if_small
+from paddock.functions.scratch import ARROW_ROWS, Scratch, broadcast_if_small
 
-SYMBOLS = 128
-QUANTILE = 0.999  # share of trusted documents a language keeps at least
+QUANTILE = 0.999  # share of trusted documents that the thresholds keep at least
 MARGIN = 1.05  # perplexity may exceed the quantile by this factor
-LEAST_TRUSTED = 200  # a language and length class with fewer trusted documents takes the threshold over all languages
+HELD_OUT = 5  # one in so many trusted documents only sets thresholds and does not train the model
+MODEL_ROWS = 1 << 21  # a model of at most so many rows of 16 bytes is sent to every executor; a larger one joins by shuffle
+_BITS = 21  # of a code point
 _EDGE = 0
 
 
-def symbols(text: str) -> np.ndarray:
-    """Printable ASCII keeps its code, line ends are 31, other white space a blank, other controls 127; all other
-    characters share 1 to 30."""
-    code = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    table = np.full(128, 127, np.uint8)
-    table[32:127] = np.arange(32, 127)
-    table[[9, 11, 12, 13]] = 32
-    table[10] = 31
-    return np.where(code < 128, table[code & 127], 1 + code % 30).astype(np.int32)
-
-
 def trigrams(text: str | None) -> np.ndarray:
-    """Codes of the trigrams that end at each character and at the end of the text."""
-    s = np.concatenate([[_EDGE, _EDGE], symbols(text or ""), [_EDGE]]).astype(np.int32)
-    return (s[:-2] << 14) | (s[1:-1] << 7) | s[2:]
+    """Codes of the trigrams that end at each character and at the end of the text: three code points in one number."""
+    s = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    s = np.concatenate([[_EDGE, _EDGE], s, [_EDGE]]).astype(np.int64)
+    return (s[:-2] << 2 * _BITS) | (s[1:-1] << _BITS) | s[2:]
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SYMBOLS**3), np.int64)
-    for batch in batches:
-        for text, trusted in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            np.add.at(counts[int(trusted)], trigrams(text.as_py()), 1)
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[1, used])], ["gram", "n"])
+    """Trigrams of a batch of texts with their number in the texts to train on."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, ARROW_ROWS):
+            batch = whole.slice(at, ARROW_ROWS)
+            codes = [trigrams(text.as_py()) for text in batch.column(0)]
+            train = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(c) for c in codes])
+            used, which = np.unique(np.concatenate(codes), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.bincount(which[train], minlength=len(used)))], ["gram", "n"])
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for at in range(0, whole.num_rows, 1000):
-            batch = whole.slice(at, 1000)
-            grams = []
-            for text in batch.column(1):
-                code, n = np.unique(trigrams(text.as_py()), return_counts=True)
-                grams.append(code.astype(np.int64) << 32 | n)
-            ends = np.cumsum([0, *map(len, grams)], dtype=np.int32)
-            packed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(grams)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["doc", "grams"])
+        for at in range(0, whole.num_rows, ARROW_ROWS):
+            batch = whole.slice(at, ARROW_ROWS)
+            found = [np.unique(trigrams(text.as_py()), return_counts=True) for text in batch.column(1)]
+            ends = np.cumsum([0, *(len(codes) for codes, _ in found)], dtype=np.int32)
+            grams = pa.StructArray.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found)], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), grams)], ["doc", "grams"])
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -85,12 +75,14 @@ def _smoothed(counts: DataFrame, context: list[str], lower: Column) -> DataFrame
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
     """Interpolated modified Kneser-Ney: ``(gram, logp)`` for every trigram of ``counts(gram, n)``; ``n`` counts trusted text and may be 0."""
-    grams = counts.select("gram", F.shiftright("gram", 14).alias("x"), F.shiftright("gram", 7).bitwiseAND(127).alias("y"),
-                          F.col("gram").bitwiseAND(127).alias("z"), "n")
+    last = (1 << _BITS) - 1
+    grams = counts.select("gram", F.shiftright("gram", 2 * _BITS).alias("x"), F.shiftright("gram", _BITS).bitwiseAND(last).alias("y"),
+                          F.col("gram").bitwiseAND(last).alias("z"), "n")
     # Lower orders count in how many contexts a symbol was seen, not how often.
     pairs = grams.groupBy("y", "z").agg(F.count(F.when(F.col("n") > 0, 1)).alias("n"))
     singles = pairs.groupBy("z").agg(F.count(F.when(F.col("n") > 0, 1)).alias("n"))
-    singles = _smoothed(singles, [], F.lit(1.0 / SYMBOLS)).select("z", F.col("p").alias("p1"))
+    # One task sees all symbols, of which there are no more than code points.
+    singles = _smoothed(singles, [], 1 / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).select("z", F.col("p").alias("p1"))
     pairs = _smoothed(pairs.join(singles, "z"), ["y"], F.col("p1")).select("y", "z", F.col("p").alias("p2"))
     grams = _smoothed(grams.join(pairs, ["y", "z"]), ["x", "y"], F.col("p2"))
     return grams.select("gram", F.log("p").alias("logp"))
@@ -98,44 +90,55 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
 def _per_document(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Perplexity per symbol of each document: its trigram counts joined with the model."""
-    grams = docs.select("doc", "text").mapInArrow(_document_counts, "doc bigint, grams array<bigint>")
-    grams = grams.select("doc", F.explode("grams").alias("packed"))
-    grams = grams.select("doc", F.shiftright("packed", 32).alias("gram"), F.col("packed").bitwiseAND(0xFFFFFFFF).alias("n"))
-    # The model has at most 2**21 rows of 16 bytes.
-    scored = grams.join(F.broadcast(model), "gram").groupBy("doc").agg(
+    grams = docs.select("doc", "text").mapInArrow(_document_counts, "doc bigint, grams array<struct<gram: bigint, n: bigint>>")
+    grams = grams.select("doc", F.inline("grams"))
+    scored = grams.join(broadcast_if_small(model, MODEL_ROWS), "gram").groupBy("doc").agg(
         F.sum("n").alias("symbols"), F.sum(F.col("n") * F.col("logp")).alias("logp"))
     return scored.select("doc", "symbols", F.exp(-F.col("logp") / F.col("symbols")).alias("perplexity"))
 
 
+def _thresholds(rows: DataFrame, quantile: float) -> DataFrame:
+    """Adds ``threshold`` to scored ``rows``.
+
+    It is the usual perplexity of the language's trusted documents times the factor by which trusted
+    documents of about that length exceed theirs.  A rare language so needs few documents of its own.
+    """
+    trusted = rows.where("trusted")
+    usual = trusted.groupBy(F.col("lang").alias("known")).agg(F.percentile_approx("perplexity", F.lit(0.5), F.lit(10_000)).alias("usual"))
+    usual = broadcast_if_small(usual)
+    rows = rows.join(usual, F.col("lang").eqNullSafe(F.col("known")), "left").drop("known")
+    factor = F.col("perplexity") / F.col("usual")
+    trusted = rows.where("trusted")
+    factors = trusted.groupBy("length").agg(F.percentile_approx(factor, F.lit(quantile), F.lit(10_000)).alias("factor"))  # at most 13 rows
+    # The shorter a text, the further it can stray, so few documents of one length can't set a lower bound than longer ones.
+    factors = factors.select("length", F.max("factor").over(Window.orderBy(F.desc("length"))).alias("factor"))
+    widest = trusted.agg(F.max("usual"), F.max(factor)).first()  # for languages and lengths without a trusted document
+    rows = rows.join(F.broadcast(factors), "length", "left")
+    usual, factor = (F.coalesce(name, F.lit(other).cast("double")) for name, other in zip(("usual", "factor"), widest))
+    return rows.withColumn("threshold", usual * factor * MARGIN)
+
+
 def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", quantile: float = QUANTILE, scratch: Scratch | None = None) -> DataFrame:
     """One row per document: ``doc_id, lang, perplexity, threshold, accepted``.
 
     ``trusted`` holds the ids of documents known to be good in its first column; ids that
     ``docs`` lacks, repeated and NULL ids do not matter.  NULL and empty texts are scored as an
-    empty text and NULL is a language of its own.  Without any trusted document nothing can
-    be judged: thresholds are NULL and every document is accepted.
+    empty text and NULL is a language of its own.  Other columns of ``docs`` are ignored, whatever their
+    names.  Without any trusted document nothing can be judged: thresholds are NULL and every
+    document is accepted.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     good = trusted.select(F.col(trusted.columns[0]).cast("bigint").alias("doc")).distinct().withColumn("trusted", F.lit(True))
     good = broadcast_if_small(scratch.table(good, "trusted"))  # else the texts would be shuffled for a mark
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     marked = docs.join(good, "doc", "left").withColumn("trusted", F.col("trusted").isNotNull())
-    counts = marked.select("text", "trusted").mapInArrow(_corpus_counts, "gram bigint, n bigint")
+    counts = marked.select("text", (F.col("trusted") & (F.pmod(F.xxhash64("doc"), F.lit(HELD_OUT)) != 0)).alias("train")).mapInArrow(_corpus_counts, "gram bigint, n bigint")
     counts = scratch.table(counts.groupBy("gram").agg(F.sum("n").alias("n")), "counts")
     model = scratch.table(kneser_ney(counts), "model")
     scores = scratch.table(_per_document(docs, model), "scores")
     length = F.floor(F.least(F.log2("symbols"), F.lit(12.0))).alias("length")
     rows = marked.select("doc", "lang", "trusted").join(scores, "doc").select("doc", "lang", "trusted", "perplexity", length)
-    rows = scratch.table(rows, "rows")
-    high = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * MARGIN
-    trusted_rows = rows.where("trusted")
-    own = trusted_rows.groupBy("lang", "length").agg(high.alias("own"), F.count(F.lit(1)).alias("n"))
-    shared = trusted_rows.groupBy("length").agg(high.alias("shared"))  # at most 13 rows
-    widest = trusted_rows.agg(F.max("perplexity") * MARGIN).first()[0]
-    limits = F.coalesce(F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")), "shared", F.lit(widest).cast("double"))
-    out = rows.join(own.withColumnRenamed("lang", "own_lang").withColumnRenamed("length", "own_length"),
-                    F.col("lang").eqNullSafe(F.col("own_lang")) & (F.col("length") == F.col("own_length")), "left")
-    out = out.join(F.broadcast(shared), "length", "left").withColumn("threshold", limits)
-    return out.select(F.col("doc").alias("doc_id"), "lang", "perplexity", "threshold",
-                      F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("accepted"))
+    return _thresholds(scratch.table(rows, "rows"), quantile).select(
+        F.col("doc").alias("doc_id"), "lang", "perplexity", "threshold",
+        F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("accepted"))

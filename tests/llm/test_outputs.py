@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from paddock.llm import chat_trees, jobs
 from paddock.llm.histogram_shards import shard_by_size
 from paddock.llm.mixing import leaf_budgets, mix_sources
-from paddock.llm.quality import score_quality
+from paddock.llm.quality import kneser_ney, score_quality, trigrams
 from paddock.functions.scratch import Scratch
 from paddock.llm.token_counts import count_tokens
 from paddock.llm.token_files import PieceEncoder, decode_ranks, encode_ranks, read_token_files, write_token_files
@@ -136,6 +137,40 @@ def test_quality_rejects_noise_and_keeps_unseen_good_text(spark):
     assert all(r.accepted for r in score_quality(docs, trusted.limit(0)).collect())
 
 
+def test_model_equals_plain_kneser_ney_in_any_script(spark):
+    texts, other = ["abracadabra", "abba", "ein Bär", "日本語の本", "a😀b", ""], "zebra 日本"
+    seen = Counter(g for t in texts for g in trigrams(t).tolist())
+    rows = [(g, seen[g]) for g in {*seen, *trigrams(other).tolist()}]
+    got = {r.gram: r.logp for r in kneser_ney(spark.createDataFrame(rows, "gram bigint, n bigint")).collect()}
+
+    def smoothed(counts, context, lower):
+        sizes = Counter(counts.values())
+        base = sizes[1] / max(sizes[1] + 2 * sizes[2], 1)
+        cuts = [max(i - (i + 1) * base * sizes[i + 1] / sizes[i], 0.1) if sizes[i] and sizes[i + 1] else 0.75 for i in (1, 2, 3)]
+        cut = lambda n: cuts[min(n, 3) - 1] if n else 0
+        out = {}
+        for key, n in counts.items():
+            same = [m for k, m in counts.items() if context(k) == context(key)]
+            out[key] = (n - cut(n) + sum(map(cut, same)) * lower(key)) / sum(same) if sum(same) else lower(key)
+        return out
+
+    triples = {(g >> 42, g >> 21 & 0x1FFFFF, g & 0x1FFFFF): n for g, n in rows}
+    pairs = {k: sum(n > 0 for t, n in triples.items() if t[1:] == k) for k in {t[1:] for t in triples}}
+    singles = {k: sum(n > 0 for t, n in pairs.items() if t[1] == k) for k in {t[1] for t in pairs}}
+    p1 = smoothed(singles, lambda k: 0, lambda k: 1 / len(singles))
+    p2 = smoothed(pairs, lambda k: k[0], lambda k: p1[k[1]])
+    p3 = smoothed(triples, lambda k: k[:2], lambda k: p2[k[1:]])
+    assert len(got) == len(p3)
+    assert all(np.isclose(got[x << 42 | y << 21 | z], np.log(p)) for (x, y, z), p in p3.items())
+
+
+def test_quality_of_empty_tables_and_columns_with_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "x", 1), (2, None, None, None, 2)],
+                                 "doc_id int, text string, lang string, trusted string, length int")
+    assert [r.doc_id for r in score_quality(docs, docs.limit(1)).orderBy("doc_id").collect()] == [1, 2]
+    assert score_quality(docs.limit(0), docs).count() == 0
+
+
 @pytest.mark.parametrize("job", [jobs.mix_sources_job, jobs.near_duplicates_job, jobs.benchmark_leaks_job, jobs.size_shards_job,
                                  jobs.drop_repeated_lines_job, jobs.token_files_job, jobs.quality_job])
 def test_jobs_run_on_tables_with_nulls(spark, odd, job):
