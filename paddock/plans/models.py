@@ -23,7 +23,7 @@ from paddock.operators import evaluation
 from paddock.operators.winners import pick_winner
 from paddock.plans import datasets
 from paddock.plans.training import (
-    QUICK_GRID, ForestParams, fit_forest, grid_candidates, tune_forest, win_probability,
+    FULL_GRID, QUICK_GRID, TRACKED_GRID, ForestParams, fit_forest, grid_candidates, tune_forest, win_probability,
 )
 from paddock.schemas import MODEL_INPUTS
 from paddock.sources.tables import append_table, path_exists, replace_table
@@ -122,10 +122,10 @@ def train_winner_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics
 
 
-def tune_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_forest_job(spark: SparkSession, data_dir: str, grid: dict = FULL_GRID) -> DataFrame:
     """One row per grid candidate with its mean three-fold class-1 F1; best = 1 for exactly one."""
     split = prepared_split(spark, data_dir)
-    candidates = grid_candidates(QUICK_GRID)
+    candidates = grid_candidates(grid)
     _, scores, best = tune_forest(split.where(F.col("base") == "train"), candidates)
     rows = [(p.min_leaf, p.trees, p.impurity, p.max_depth, p.max_features, float(s), 1 if i == best else 0)
             for i, (p, s) in enumerate(scores)]
@@ -244,16 +244,16 @@ def training_run_metrics(scored_train: DataFrame) -> dict[str, float]:
     }
 
 
-def train_winner_model_tracked_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains with the registered grid and appends the run's parameters, metrics and input profile."""
+def train_winner_model_tracked_job(spark: SparkSession, data_dir: str, grid: dict = TRACKED_GRID) -> DataFrame:
+    """Trains with the tracked grid and appends the run's parameters, metrics and input profile."""
     started = dt.datetime.now(dt.timezone.utc)
-    metrics, model, scores, best = train_winner_model(spark, data_dir, bundle="winner_tracked")
+    metrics, model, scores, best = train_winner_model(spark, data_dir, grid, bundle="winner_tracked")
     split = prepared_split(spark, data_dir)
     train = split.where(F.col("base") == "train")
     values = training_run_metrics(win_probability(model, train))
     profile = datasets.profile_dataset(train.select(*datasets.TRAINING_COLUMNS)).first()
-    best_params = grid_candidates(QUICK_GRID)[best]
-    params = {**{f"classifier__{k}": v for k, v in best_params.__dict__.items()}, "grid": QUICK_GRID,
+    best_params = grid_candidates(grid)[best]
+    params = {**{f"classifier__{k}": v for k, v in best_params.__dict__.items()}, "grid": grid,
               "input_rows": profile.rows, "input_cells": profile.cells, "input_digest": profile.digest}
     target = runs_path(spark, data_dir)
     rid = record_run(spark, target, params, values, started, dt.datetime.now(dt.timezone.utc))

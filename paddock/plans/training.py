@@ -13,26 +13,29 @@ Preprocessing has fixed semantics that differ from Spark ML defaults:
 Preprocessing is fitted once on the training rows, outside the folds, and the
 fitted stages plus the forest form one ``PipelineModel``.  Only statistics,
 vocabularies and trees reach the Spark driver; rows stay distributed.
-Spark's forest has no leaf-count cap, so grids here have no such dimension.
+
+The grid search fits one large forest for each leaf size, impurity, feature subset
+and fold.  Smaller forests are contained in it and are scored without a fit.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
-import time
-from dataclasses import asdict, dataclass
+from collections import defaultdict
+from dataclasses import dataclass, replace
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.schemas import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
+from paddock.functions.scratch import Scratch
+from paddock.plans.forest_cuts import Cut, CutTrees, cut_forest, tally
+from paddock.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 NULL_TOKEN = "￿<null>"
 SEED = 42
@@ -45,9 +48,10 @@ class ForestParams:
     min_leaf: int = 1
     impurity: str = "entropy"
     max_features: str = "sqrt"
+    max_leaves: int | None = None
 
 
-# Full search space for a cluster-sized tuning budget.
+# Full search space.
 FULL_GRID = {
     "min_leaf": [1, 2, 3],
     "trees": [30, 40, 50, 100, 150, 200],
@@ -65,12 +69,16 @@ TRACKED_GRID = {
     "max_features": ["sqrt", "log2"],
 }
 
-GRID_ORDER = ("min_leaf", "trees", "impurity", "max_depth", "max_features")
+# The full search space with a cap on the leaves of each tree.
+CAPPED_GRID = FULL_GRID | {"max_leaves": [95, 100, 105, 110, 115, 120]}
+
+GRID_ORDER = ("min_leaf", "trees", "impurity", "max_depth", "max_features", "max_leaves")
 
 
 def grid_candidates(grid: dict[str, list]) -> list[ForestParams]:
     """Candidates in grid order (first key varies slowest)."""
-    return [ForestParams(**dict(zip(GRID_ORDER, combo))) for combo in itertools.product(*(grid[k] for k in GRID_ORDER))]
+    keys = [k for k in GRID_ORDER if k in grid]
+    return [ForestParams(**dict(zip(keys, combo))) for combo in itertools.product(*(grid[k] for k in keys))]
 
 
 def _q(name: str) -> str:
@@ -133,13 +141,13 @@ ROWS_PER_PARTITION = 200_000
 LEAST_PARTITIONS = 8
 
 
-def model_input(prepared: DataFrame, columns: list[str]) -> DataFrame:
+def model_input(prepared: DataFrame, columns: list[str], least_partitions: int = LEAST_PARTITIONS) -> DataFrame:
     """Sized, deterministically ordered and persisted model input.
 
     Rows are hash-partitioned and sorted by a hash of their content, so bootstrap
     samples (drawn per partition in row order) repeat for the same seed and data.
     """
-    n = max(LEAST_PARTITIONS, -(-prepared.count() // ROWS_PER_PARTITION))
+    n = max(least_partitions, -(-prepared.count() // ROWS_PER_PARTITION))
     return prepared.repartition(n, "_order").sortWithinPartitions("_order").select(*columns).persist()
 
 
@@ -148,13 +156,27 @@ def with_order(df: DataFrame) -> DataFrame:
     return df.withColumn("_order", F.xxhash64(F.struct(*[F.col(c) for c in cols])))
 
 
+def fit_capped(features: DataFrame, params: ForestParams, label: str) -> RandomForestClassificationModel:
+    """Fits a forest and keeps the best splits of each tree when the number of leaves is capped."""
+    model = forest(params, label).fit(features)
+    if params.max_leaves is None:
+        return model
+    scratch = Scratch(features.sparkSession)
+    try:
+        model.save(f"{scratch.path}/whole")
+        size = Cut(params.trees, params.max_depth, params.max_leaves)
+        return cut_forest(features.sparkSession, f"{scratch.path}/whole", size, f"{scratch.path}/capped")
+    finally:
+        scratch.close()
+
+
 def fit_forest(train: DataFrame, params: ForestParams = ForestParams(), label: str = "win") -> PipelineModel:
     """Preprocessing and a bootstrapped, unweighted forest fitted as one model."""
     prep = fit_preprocessing(train)
     prepared = prep.transform(with_order(train)).select("_order", "features", F.col(label).cast("double").alias(label))
     features = model_input(prepared, ["features", label])
     try:
-        model = forest(params, label).fit(features)
+        model = fit_capped(features, params, label)
     finally:
         features.unpersist()
     return PipelineModel(stages=list(prep.stages) + [model])
@@ -169,43 +191,73 @@ def win_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          F.when(p > 0.5, 1).otherwise(0).cast("bigint").alias("predicted"))
 
 
-def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: str = "win",
-                fold_col: str = "fold", parallelism: int | None = None):
+# Labelled rows that the forests of a grid search are fitted on, all folds together.  Longer tables are
+# sampled by a hash of their rows; every row is scored, and the chosen forest is fitted on all of them.
+SEARCH_ROWS = 30_000
+
+
+def tune_forest(train_with_folds: DataFrame, grid: list[ForestParams], label: str = "win", fold_col: str = "fold",
+                parallelism: int | None = None, search_rows: int = SEARCH_ROWS):
     """Exhaustive grid search by mean class-1 F1 over the given folds; refits the best on all rows.
 
-    Returns (best pipeline model, list of (params, mean F1)).
+    Returns (best pipeline model, list of (params, mean F1), position of the best).
     """
     spark = train_with_folds.sparkSession
-    if parallelism is None:
-        # Fits of small training sets are latency-bound; run as many as there are cores.
-        parallelism = max(1, min(len(grid) * 3, spark.sparkContext.defaultParallelism))
     prep = fit_preprocessing(train_with_folds)
     prepared = prep.transform(with_order(train_with_folds)).select(
         "_order", "features", F.col(label).cast("double").alias(label), F.col(fold_col).cast("int").alias(fold_col))
-    data = model_input(prepared, ["features", label, fold_col])
+    data = model_input(prepared, ["_order", "features", label, fold_col])
+    kept_share = min(1.0, search_rows / max(1, data.count()))
+    sample = model_input(data.where(F.pmod("_order", F.lit(1 << 20)) < kept_share * (1 << 20)),
+                         ["features", label, fold_col], least_partitions=1)
     try:
-        rf = forest(ForestParams(), label)
-        builder = ParamGridBuilder()
-        maps = []
-        for p in grid:
-            maps.append({rf.numTrees: p.trees, rf.maxDepth: p.max_depth, rf.minInstancesPerNode: p.min_leaf,
-                         rf.impurity: p.impurity, rf.featureSubsetStrategy: p.max_features})
-        evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction",
-                                                      metricName="fMeasureByLabel", metricLabel=1.0)
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=maps or builder.build(), evaluator=evaluator,
-                            foldCol=fold_col, parallelism=parallelism, seed=SEED)
-        cv_model = cv.fit(data)
-        scores = list(cv_model.avgMetrics)
+        folds = sorted(r[0] for r in data.select(fold_col).distinct().collect())
+        alike = defaultdict(list)
+        for i, p in enumerate(grid):
+            alike[p.min_leaf, p.impurity, p.max_features].append(i)
+        fits = [(members, fold) for members in alike.values() for fold in folds]
+
+        def score(fit: tuple[list[int], int]) -> list[tuple[int, float]]:
+            members, fold = fit
+            found = _fold_scores(sample.where(F.col(fold_col) != fold), data.where(F.col(fold_col) == fold),
+                                 [grid[i] for i in members], label)
+            return list(zip(members, found))
+
+        # Fits of small training sets are latency-bound; run as many as there are cores.
+        threads = parallelism or min(len(fits), spark.sparkContext.defaultParallelism)
+        totals = [0.0] * len(grid)
+        with ThreadPool(threads) as pool:
+            for found in pool.map(inheritable_thread_target(spark)(score), fits, chunksize=1):
+                for i, f1 in found:
+                    totals[i] += f1
+        scores = [total / len(folds) for total in totals]
         best_i = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        best = grid[best_i]
-        final = forest(best, label).fit(data.select("features", label))
+        final = fit_capped(data.select("features", label), grid[best_i], label)
     finally:
+        sample.unpersist()
         data.unpersist()
     return PipelineModel(stages=list(prep.stages) + [final]), list(zip(grid, scores)), best_i
 
 
-# Grid registered for scheduled runs: a handful of small forests.  The full grids
-# above stay available as presets for a cluster-sized budget.
+def _fold_scores(train: DataFrame, held_out: DataFrame, candidates: list[ForestParams], label: str) -> list[float]:
+    """Class-1 F1 on the held-out rows of candidates that differ in size only, from one fit."""
+    spark = train.sparkSession
+    largest = replace(candidates[0], trees=max(p.trees for p in candidates), max_depth=max(p.max_depth for p in candidates))
+    model = forest(largest, label).setCacheNodeIds(True).fit(train)
+    scratch = Scratch(spark)
+    try:
+        model.save(f"{scratch.path}/whole")
+        trees = CutTrees(spark, f"{scratch.path}/whole")
+    finally:
+        scratch.close()
+    cuts = [Cut(p.trees, p.max_depth, p.max_leaves) for p in candidates]
+    f1 = [0.0] * len(cuts)
+    for r in tally(model, trees, held_out, cuts, label).collect():
+        f1[r.cut] = 2 * r.hits / (r.predicted + r.actual) if r.hits else 0.0
+    return f1
+
+
+# A handful of small forests for frequent retraining.
 QUICK_GRID = {
     "min_leaf": [1],
     "trees": [30],

@@ -56,6 +56,17 @@ def test_grid_order_and_size():
     assert (first.min_leaf, first.trees, first.impurity, first.max_depth, first.max_features) == (1, 30, "gini", 18, "sqrt")
 
 
+def test_search_scores_every_candidate_and_caps_leaves(spark, small):
+    grid = {"min_leaf": [1], "trees": [2, 5], "impurity": ["gini"], "max_depth": [3, 6], "max_features": ["sqrt"], "max_leaves": [4, 9]}
+    split = models.prepared_split(spark, small).where("base = 'train'").persist()
+    model, scores, best = training.tune_forest(split, training.grid_candidates(grid))
+    assert [p for p, _ in scores] == training.grid_candidates(grid) and len(scores) == 8
+    assert all(0.0 <= f1 <= 1.0 for _, f1 in scores) and scores[best][1] == max(f1 for _, f1 in scores)
+    chosen, forest = scores[best][0], model.stages[-1]
+    assert forest.getNumTrees == chosen.trees
+    assert all((t.numNodes + 1) // 2 <= chosen.max_leaves and t.depth <= chosen.max_depth for t in forest.trees)
+
+
 def test_one_hot_blocks_line_up(spark):
     """Three varying text columns with NULLs: exact vectors, and unseen values encode as zeros."""
     from paddock.plans.training import fit_preprocessing
