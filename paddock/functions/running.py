@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
                    order_cols: Sequence[Column], value_cols: Sequence[str],
-                   descending_buckets: bool = False, prefix: str = "cum_") -> DataFrame:
+                   descending_buckets: bool = False, prefix: str = "cum_", whole_prefix: str | None = None) -> DataFrame:
     """Adds ``cum_<v>``: inclusive running sum of ``v`` in (bucket, order) order within the group.
 
+    With ``whole_prefix``, also adds the sum of ``v`` over the whole group under that prefix.
+
     ``order_cols`` must order rows inside a bucket consistently with the bucket
     order (ascending buckets with an ascending order, or both descending).
     """
@@ -28,8 +30,10 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     totals = df.groupBy(*group_cols, bucket_col).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     border = F.col(bucket_col).desc() if descending_buckets else F.col(bucket_col).asc()
     before = Window.partitionBy(*group_cols).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    whole = {} if whole_prefix is None else {
+        f"{whole_prefix}{v}": F.sum(f"_tot_{v}").over(Window.partitionBy(*group_cols)) for v in value_cols}
     offsets = totals.select(
-        *group_cols, bucket_col,
+        *group_cols, bucket_col, *[total.alias(name) for name, total in whole.items()],
         *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
     inner = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
@@ -37,6 +41,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.sum(v).over(inner)).alias(f"{prefix}{v}") for v in value_cols],
+        *whole,
     )
 
 

@@ -69,11 +69,9 @@ def class_ranks(rows: DataFrame, label: str = "win", seed: int = SEED,
     hashed = hashed.withColumn("_bucket", F.conv(F.substring("_h", 1, digits), 16, 10).cast("bigint"))
     hashed = hashed.withColumn("_one", F.lit(1))
     order = [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in rows.columns]
-    ranked = running_totals(hashed, [label], "_bucket", order, ["_one"], prefix="_cum")
-    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("class_n"))
-    return (ranked.join(sizes, [label])
-            .withColumn("class_rank", F.col("_cum_one").cast("bigint"))
-            .drop("_h", "_bucket", "_one", "_cum_one"))
+    ranked = running_totals(hashed, [label], "_bucket", order, ["_one"], prefix="_cum", whole_prefix="_whole")
+    return ranked.select(*rows.columns, F.col("_cum_one").cast("bigint").alias("class_rank"),
+                         F.col("_whole_one").cast("bigint").alias("class_n"))
 
 
 def stratified_split(dev: DataFrame, label: str = "win", seed: int = SEED) -> DataFrame:

@@ -12,6 +12,8 @@ import datetime as dt
 import hashlib
 import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -90,6 +92,16 @@ def prepared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.unionByName(rest).drop("class_rank", "class_n")
 
 
+@contextmanager
+def kept_split(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The prepared split, computed once for all passes inside the block."""
+    split = prepared_split(spark, data_dir).persist()
+    try:
+        yield split
+    finally:
+        split.unpersist()
+
+
 def train_winner_model(spark: SparkSession, data_dir: str, grid: dict = QUICK_GRID, parallelism: int | None = None,
                        bundle: str = "winner") -> tuple[DataFrame, PipelineModel, list, int]:
     """Tunes on three stratified folds by class-1 F1, refits the best, reports and saves the bundle."""
@@ -124,9 +136,9 @@ def train_winner_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest_job(spark: SparkSession, data_dir: str, grid: dict = FULL_GRID) -> DataFrame:
     """One row per grid candidate with its mean three-fold class-1 F1; best = 1 for exactly one."""
-    split = prepared_split(spark, data_dir)
     candidates = grid_candidates(grid)
-    _, scores, best = tune_forest(split.where(F.col("base") == "train"), candidates)
+    with kept_split(spark, data_dir) as split:
+        _, scores, best = tune_forest(split.where(F.col("base") == "train"), candidates)
     rows = [(p.min_leaf, p.trees, p.impurity, p.max_depth, p.max_features, float(s), 1 if i == best else 0)
             for i, (p, s) in enumerate(scores)]
     return spark.createDataFrame(rows, "min_leaf bigint, trees bigint, impurity string, max_depth bigint, "
@@ -135,8 +147,8 @@ def tune_forest_job(spark: SparkSession, data_dir: str, grid: dict = FULL_GRID)
 
 def fit_forest_job(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> DataFrame:
     """Fits the forest on the stratified 'train' rows; scores every 'test' row."""
-    split = prepared_split(spark, data_dir)
-    model = fit_forest(split.where(F.col("base") == "train"), params)
+    with kept_split(spark, data_dir) as split:
+        model = fit_forest(split.where(F.col("base") == "train"), params)
     test = win_probability(model, split.where(F.col("base") == "test"))
     return test.select(*KEYS, F.col("probability_win").alias("probability"), F.col("predicted").alias("prediction"))
 
@@ -195,11 +207,11 @@ def spot_check_race_job(spark: SparkSession, data_dir: str, series: int | None =
 
 def model_bundle_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, saves a bundle, reloads it and scores every training row with both models."""
-    split = prepared_split(spark, data_dir)
-    model = fit_forest(split.where(F.col("base") == "train"), ForestParams(trees=30, max_depth=18))
-    metrics = split_metrics(win_probability(model, split))
     path = bundle_path(spark, data_dir, "roundtrip")
-    save_bundle(spark, model, path, MODEL_INPUTS, metrics, {"trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+    with kept_split(spark, data_dir) as split:
+        model = fit_forest(split.where(F.col("base") == "train"), ForestParams(trees=30, max_depth=18))
+        metrics = split_metrics(win_probability(model, split))
+        save_bundle(spark, model, path, MODEL_INPUTS, metrics, {"trained_at": dt.datetime.now(dt.timezone.utc).isoformat()})
     reloaded, feats = load_bundle(spark, path)
     training = datasets.training_frame(spark, data_dir)
     # Both models score the same rows in one pass, so the pairing needs no row ids.
@@ -248,10 +260,10 @@ def train_winner_model_tracked_job(spark: SparkSession, data_dir: str, grid: dic
     """Trains with the tracked grid and appends the run's parameters, metrics and input profile."""
     started = dt.datetime.now(dt.timezone.utc)
     metrics, model, scores, best = train_winner_model(spark, data_dir, grid, bundle="winner_tracked")
-    split = prepared_split(spark, data_dir)
-    train = split.where(F.col("base") == "train")
-    values = training_run_metrics(win_probability(model, train))
-    profile = datasets.profile_dataset(train.select(*datasets.TRAINING_COLUMNS)).first()
+    with kept_split(spark, data_dir) as split:
+        train = split.where(F.col("base") == "train")
+        values = training_run_metrics(win_probability(model, train))
+        profile = datasets.profile_dataset(train.select(*datasets.TRAINING_COLUMNS)).first()
     best_params = grid_candidates(grid)[best]
     params = {**{f"classifier__{k}": v for k, v in best_params.__dict__.items()}, "grid": grid,
               "input_rows": profile.rows, "input_cells": profile.cells, "input_digest": profile.digest}
@@ -264,10 +276,11 @@ def train_winner_model_tracked_job(spark: SparkSession, data_dir: str, grid: dic
 def record_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits one forest, records its parameters and metrics, and returns every recorded run."""
     started = dt.datetime.now(dt.timezone.utc)
-    split = prepared_split(spark, data_dir)
     params = ForestParams(trees=30, max_depth=18)
-    model = fit_forest(split.where(F.col("base") == "train"), params)
-    values = training_run_metrics(win_probability(model, split.where(F.col("base") == "train")))
+    with kept_split(spark, data_dir) as split:
+        train = split.where(F.col("base") == "train")
+        model = fit_forest(train, params)
+        values = training_run_metrics(win_probability(model, train))
     target = runs_path(spark, data_dir)
     record_run(spark, target, {f"classifier__{k}": v for k, v in params.__dict__.items()}, values, started,
                dt.datetime.now(dt.timezone.utc))
