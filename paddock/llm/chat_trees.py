@@ -7,7 +7,8 @@ follow each other without padding; every token has the position it would have in
 conversation, and every segment names the intervals of its ancestors, which are all it may
 attend to besides itself.
 
-A pack closes after ``PACK_TOKENS``.  Turns shared across packs are written once in each, which
+A pack closes after ``PACK_TOKENS`` or ``PACK_CONVERSATIONS``, whichever comes first: conversations
+that repeat others add no tokens.  Turns shared across packs are written once in each, which
 lets a first turn that starts a third of all conversations spread over many tasks.
 """
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACK_TOKENS = 1 << 16
+PACK_CONVERSATIONS = 1 << 12
+READ_CHARS = 1 << 22  # characters read back from a pack before they are passed on
 ASSISTANT = "assistant"
 _START, _END = "<|im_start|>", "<|im_end|>\n"
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -113,7 +116,7 @@ def _write_packs(tokenizer_file: str, pack_tokens: int):
         pack = _Pack()
         for batch in batches:
             for conversation, turns in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if len(pack.tokens) >= pack_tokens:
+                if len(pack.tokens) >= pack_tokens or len(pack.conversations) >= PACK_CONVERSATIONS:
                     yield pack.row()
                     pack = _Pack()
                 pack.add(conversation, [(t["role"], t["text"]) for t in turns], encode)
@@ -138,6 +141,14 @@ def format_conversations(rows: DataFrame, tokenizer_file: str, id_col: str = "co
     return whole.select("conversation", turns.alias("turns")).mapInArrow(_write_packs(tokenizer_file, pack_tokens), PACK_SCHEMA)
 
 
+def _conversation_rows(read: list[tuple]) -> pa.RecordBatch:
+    turn = pa.struct([("role", pa.string()), ("text", pa.string())])
+    conversation, turns, learned_text, formatted = zip(*read, strict=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(conversation, pa.int64()), pa.array(turns, pa.list_(turn)), pa.array(learned_text), pa.array(formatted)],
+        ["conversation", "turns", "loss_text", "formatted"])
+
+
 def _read_packs(tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
@@ -156,7 +167,7 @@ def _read_packs(tokenizer_file: str):
                     while at < len(starts) and starts[at] < s["end"]:
                         by_segment[-1] += learned[starts[at]]
                         at += 1
-                out = []
+                out, chars = [], 0
                 for c in conversations:
                     branch, segment = [], c["segment"]
                     while segment >= 0:
@@ -165,11 +176,12 @@ def _read_packs(tokenizer_file: str):
                     text = "".join(texts[i] for i in reversed(branch))
                     turns = [{"role": _unrole(role), "text": unescape(body)} for role, body in _TURN.findall(text)]
                     out.append((c["conversation"], turns, "".join(by_segment[i] for i in reversed(branch)), text))
-                turn = pa.struct([("role", pa.string()), ("text", pa.string())])
-                conversation, turns, learned_text, formatted = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(conversation, pa.int64()), pa.array(turns, pa.list_(turn)), pa.array(learned_text), pa.array(formatted)],
-                    ["conversation", "turns", "loss_text", "formatted"])
+                    chars += len(text)
+                    if chars >= READ_CHARS:
+                        yield _conversation_rows(out)
+                        out, chars = [], 0
+                if out:
+                    yield _conversation_rows(out)
     return run
 
 

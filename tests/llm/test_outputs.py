@@ -179,3 +179,14 @@ def test_jobs_run_on_tables_with_nulls(spark, odd, job):
     assert 0 < len(rows) <= docs
     if job not in (jobs.mix_sources_job, jobs.benchmark_leaks_job):
         assert len({r.doc_id for r in rows}) == docs
+
+
+def test_repeated_conversations_are_packed_and_read_in_bounded_pieces(spark):
+    text = "made up for this test " * 100
+    rows = spark.range(9000).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), F.lit(text).alias("text"))
+    packs = chat_trees.format_conversations(rows.coalesce(1), jobs.default_tokenizer()).toArrow().to_batches()
+    sizes = [len(c) for batch in packs for c in batch.column("conversations")]
+    assert sum(sizes) == 9000 and max(sizes) <= 4096
+    pieces = list(chat_trees._read_packs(jobs.default_tokenizer())(iter(packs)))
+    assert sum(piece.num_rows for piece in pieces) == 9000
+    assert max(piece.column("formatted").nbytes for piece in pieces) < 5_000_000
