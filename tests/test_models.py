@@ -85,3 +85,16 @@ def test_one_hot_blocks_line_up(spark):
     blocks = [list(r.features.toArray())[len(NUMERIC_FEATURES):] for r in scored.select("features").collect()]
     # Sorted categories without the first: b c | y NULL | q r.
     assert blocks == [[0, 0, 0, 0, 0, 0], [1, 0, 1, 0, 1, 0], [0, 1, 0, 1, 0, 1], [0, 0, 0, 0, 0, 0], [0, 0, 1, 0, 0, 0]]
+
+
+def test_inputs_are_encoded_without_selecting_from_wide_vectors(spark):
+    """Selecting slots takes each row as long as the vocabulary is; the first category has to go before encoding."""
+    from pyspark.ml.feature import VectorSlicer
+    from paddock.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+
+    table = spark.range(50).select(*[F.lit(1.0).alias(c) for c in NUMERIC_FEATURES], *[F.format_string("it's \\ %03d", "id").alias(c) for c in CATEGORICAL_FEATURES])
+    model = training.fit_preprocessing(table)
+    assert not any(isinstance(stage, VectorSlicer) for stage in model.stages)
+    features = [r.features for r in model.transform(table).select("features").collect()]
+    assert {v.size for v in features} == {len(NUMERIC_FEATURES) + 49 * len(CATEGORICAL_FEATURES)}
+    assert sorted(v.numNonzeros() for v in features) == [0] + [len(CATEGORICAL_FEATURES)] * 49
