@@ -39,3 +39,10 @@ def test_memory_follows_entries_not_vector_length(spark):
     model = forest(ForestParams(trees=2, max_depth=3, max_features="all")).fit(rows.persist())
     assert model.numFeatures == size
     assert model.transform(rows).where("prediction <> win").isEmpty()
+
+
+def test_missing_numbers_can_be_set_apart(spark):
+    table = spark.range(0, 300, 1, 2).selectExpr("if(id % 10 = 3, double('NaN'), double(id % 97)) speed", "double(id % 10 = 3) win")
+    rows = VectorAssembler(inputCols=["speed"], outputCol="features", handleInvalid="keep").transform(table).persist()
+    model = SparseForestClassifier(labelCol="win", numTrees=2, maxDepth=2, seed=3).fit(rows)
+    assert model.transform(rows).where("prediction <> win").isEmpty()
