@@ -3,8 +3,9 @@
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from paddock.plans.sparse_forest import SparseForestClassifier
+from paddock.plans.sparse_forest import SparseForestClassifier, fit_together
 from paddock.plans.training import ForestParams, forest
 
 
@@ -46,3 +47,31 @@ def test_missing_numbers_can_be_set_apart(spark):
     rows = VectorAssembler(inputCols=["speed"], outputCol="features", handleInvalid="keep").transform(table).persist()
     model = SparseForestClassifier(labelCol="win", numTrees=2, maxDepth=2, seed=3).fit(rows)
     assert model.transform(rows).where("prediction <> win").isEmpty()
+
+
+def test_forests_grown_together_equal_separate_ones(spark):
+    """Each without its held-out fold; both folds have the same inputs but other labels."""
+    rows = _rows(spark).withColumn("fold", F.lit(0))
+    rows = rows.union(rows.withColumn("win", F.expr("double(b > 9 or flag = 1)")).withColumn("fold", F.lit(1))).persist()
+    common = dict(labelCol="win", bootstrap=False, featureSubsetStrategy="all", seed=3)
+    forests = [SparseForestClassifier(numTrees=2, maxDepth=6, impurity="entropy", **common),
+               SparseForestClassifier(numTrees=1, maxDepth=3, impurity="gini", minInstancesPerNode=5, **common)]
+    together = fit_together(rows, forests, "fold", [0, 1])
+    alone = [forest.fit(rows.where(F.col("fold") != out)) for out, forest in enumerate(forests)]
+    texts = lambda model: [t.toDebugString.split("\n")[1:] for t in model.trees]
+    assert [texts(m) for m in together] == [texts(m) for m in alone]
+
+
+def test_a_second_forest_takes_no_more_jobs(spark):
+    """Levels are read once for all forests: what a further one adds is storing its model."""
+    rows = _rows(spark)
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for count in (1, 4):
+        group = f"forests-{count}"
+        spark.sparkContext.setJobGroup(group, group)
+        forests = [SparseForestClassifier(labelCol="win", numTrees=3, maxDepth=8, seed=3) for _ in range(count)]
+        assert len(fit_together(rows, forests)) == count
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("other", "other")
+    stored = 12  # jobs at most that store and load one model
+    assert jobs[1] <= jobs[0] + 3 * stored
