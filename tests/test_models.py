@@ -98,3 +98,18 @@ def test_inputs_are_encoded_without_selecting_from_wide_vectors(spark):
     features = [r.features for r in model.transform(table).select("features").collect()]
     assert {v.size for v in features} == {len(NUMERIC_FEATURES) + 49 * len(CATEGORICAL_FEATURES)}
     assert sorted(v.numNonzeros() for v in features) == [0] + [len(CATEGORICAL_FEATURES)] * 49
+
+
+def test_rows_are_scored_once_for_all_metrics(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        scored.add(1)
+        return i / 100
+
+    rows = spark.range(0, 100, 1, 2).select(F.lit("train").alias("base"), F.expr("id % 100 div 60").alias("win"), score("id").alias("probability_win"))
+    rows = rows.withColumn("predicted", F.expr("bigint(probability_win >= 0.6)"))
+    assert models.training_run_metrics(rows)["training_accuracy_score"] == 1 and scored.value == 100
+    assert [r.asDict() for r in models.split_metrics(rows).collect()] == [dict(base="Train", accuracy=1, roc_auc=1, precision=1, recall=1)]
+    assert scored.value == 200
