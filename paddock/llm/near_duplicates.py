@@ -133,7 +133,7 @@ def _links(percent: int):
 
 
 def _leaves(distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(leaf, members, blocks, doc)``: the nodes in which documents have to be compared, equal nodes once."""
+    """``(leaf, members, blocks, doc, n_shingles)``: the nodes in which documents have to be compared, equal nodes once."""
     roots = F.array(*[F.xxhash64(F.lit(i), F.col("tokens")[i]) for i in range(TREES * PICKS)])
     nodes = scratch.table(distinct.select("doc", "n_shingles", F.explode(roots).alias("node")), "nodes-0")
     leaves = []
@@ -143,10 +143,10 @@ def _leaves(distinct: DataFrame, scratch: Scratch) -> DataFrame:
             F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("doc") % (1 << 40)).alias("total"),
             F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("mixed"), F.sum("n_shingles").alias("weight"))
         sizes = sizes.where("members > 1").withColumn("leaf", F.xxhash64("members", "total", "mixed"))
-        blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("weight") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+        blocks = _parts(F.col("members"), F.col("weight")).alias("blocks")
         members = scratch.table(nodes.join(sizes.select("node", "leaf", "members", blocks), "node"), f"members-{depth}")
         last = depth == DEPTH - 1
-        leaves.append(members.where(F.lit(last) | (F.col("members") <= LEAF)).select("leaf", "members", "blocks", "doc"))
+        leaves.append(members.where(F.lit(last) | (F.col("members") <= LEAF)).select("leaf", "members", "blocks", "doc", "n_shingles"))
         if last:
             break
         picks = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int") for i in range(PICKS)]
@@ -173,22 +173,33 @@ def _in_blocks(leaves: DataFrame) -> DataFrame:
     return leaves.select(own.alias("leaf"), "doc").union(pivots).distinct()
 
 
+def _parts(members: Column, weight: Column) -> Column:
+    """Comparisons that so many members with so many shingles are dealt over."""
+    return F.ceil(F.greatest(members / BLOCK, weight / BLOCK_SHINGLES)).cast("int")
+
+
 def _across_blocks(leaves: DataFrame, components: DataFrame) -> DataFrame:
     """``(leaf, doc)`` for the pairs of large leaves that may still lack a link.
 
     Members of the component that most of a leaf belongs to need no more links among
     themselves.  All others visit every block, at most ``BLOCK`` of them at once.
+    A large group of similar texts fills many leaves with nearly the same members.
+    Leaves that share the first of them in a random order are visited as one.
     """
     found = leaves.join(components.withColumnRenamed("vertex", "doc"), "doc", "left")
     found = found.withColumn("component", F.coalesce("component", "doc"))
-    sizes = found.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"))
-    most = sizes.groupBy("leaf").agg(F.max(F.struct("n", "component")).component.alias("most"), F.sum("n").alias("all"), F.max("n").alias("n"))
-    visits = F.ceil((F.col("all") - F.col("n")) / BLOCK).cast("int")
-    found = found.join(most.where("all > n").select("leaf", "most", visits.alias("visits")), "leaf")
+    sizes = found.groupBy("leaf", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.xxhash64("doc", F.lit(5))).alias("first"))
+    most = sizes.groupBy("leaf").agg(F.max(F.struct("n", "component", "first")).alias("most"), F.sum("n").alias("all"))
+    most = most.where("all > most.n").select("leaf", F.xxhash64("most.component", "most.first").alias("group"), "most.component")
+    found = found.withColumnRenamed("component", "own").join(most, "leaf")
+    found = found.select("group", "doc", "n_shingles", (F.col("own") != F.col("component")).alias("guest")).distinct()
+    guests = [F.sum(F.when(F.col("guest"), n).otherwise(0)) for n in (F.lit(1), F.col("n_shingles"))]
+    dealt = found.groupBy("group").agg(_parts(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks"), _parts(*guests).alias("visits"))
+    found = found.join(dealt, "group")
     visit = F.pmod(F.xxhash64("doc", F.lit(4)), F.col("visits")).cast("int")
-    hosts = found.select("leaf", _block("doc", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"), "doc")
-    guests = found.where("component <> most").select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), visit.alias("visit"), "doc")
-    return hosts.union(guests).select(F.xxhash64("leaf", "block", "visit").alias("leaf"), "doc").distinct()
+    hosts = found.select("group", _block("doc", F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"), "doc")
+    guests = found.where("guest").select("group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), visit.alias("visit"), "doc")
+    return hosts.union(guests).select(F.xxhash64("group", "block", "visit").alias("leaf"), "doc").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,

@@ -68,6 +68,18 @@ def test_large_group_of_edited_copies_is_one_component(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_leaves_with_the_same_members_are_visited_as_one(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    leaves = [(leaf, 5, doc, 1) for leaf in range(12) for doc in [*range(40), 100 + leaf]]
+    components = spark.createDataFrame([(doc, 0) for doc in range(40)], "vertex long, component long")
+    groups = {}
+    for r in near_duplicates._across_blocks(spark.createDataFrame(leaves, "leaf long, blocks int, doc long, n_shingles long"), components).collect():
+        groups.setdefault(r.leaf, set()).add(r.doc)
+    met = {(a, b) for docs in groups.values() for a in docs for b in docs}
+    assert met >= {(100 + leaf, doc) for leaf in range(12) for doc in range(40)}
+    assert sum(map(len, groups.values())) < 200  # each leaf on its own would take 12 * 41 and more
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id int, text string")).collect() == []
 
